@@ -35,6 +35,28 @@ def _customer_totals(orders: DataFrame, products: DataFrame, extra=()) -> DataFr
     )
 
 
+def customer_sums(lines: DataFrame) -> DataFrame:
+    """Per-customer exact sums from priced lines: ``_cents``, ``order_count``
+    (lines) and ``_priced`` (lines with a revenue)."""
+    return lines.groupBy("customer_id").agg(
+        F.sum("revenue_cents").alias("_cents"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.count("revenue_cents").alias("_priced"),
+    )
+
+
+def top_customers_from_lines(lines: DataFrame, n: int = 10, keep_cents: bool = False) -> DataFrame:
+    """The top-customers report from priced lines (see :func:`top_customers_by_revenue`)."""
+    top = customer_sums(lines).orderBy(*_rank_order()).limit(n)
+    cols = [
+        "customer_id",
+        amount_from_cents("_cents").alias("total_spend"),
+        "order_count",
+        mean_from_cents("_cents", "_priced").alias("avg_order_value"),
+    ]
+    return top.select(*cols, *(["_cents"] if keep_cents else []))
+
+
 def top_customers_by_revenue(orders: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The n customers with the largest total spend.
 
