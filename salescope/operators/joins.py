@@ -8,6 +8,8 @@ popular keys. The order feed itself is never broadcast.
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,36 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+# Outcomes of earlier size checks, keyed by the dimension's plan and the
+# files it reads: a rewritten table has new file names and is checked again.
+_CHECKED: OrderedDict[tuple, bool] = OrderedDict()
+_CHECKED_LIMIT = 256
+
+
+def _within_rows(dim: DataFrame, max_rows: int) -> bool:
+    files = tuple(sorted(dim.inputFiles()))
+    key = (dim.semanticHash(), files, max_rows) if files else None
+    if key is not None and key in _CHECKED:
+        _CHECKED.move_to_end(key)
+        return _CHECKED[key]
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _CHECKED[key] = small
+        while len(_CHECKED) > _CHECKED_LIMIT:
+            _CHECKED.popitem(last=False)
+    return small
+
+
 def sized_for_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Return ``dim`` marked for broadcast when it has at most ``max_rows`` rows.
 
     The count stops reading after ``max_rows + 1`` rows, so checking a large
-    table costs little; a Parquet-backed dimension is usually counted from
-    file footers alone.
+    table costs little. The outcome is remembered for the same plan over the
+    same files, so repeated reports on one catalog check it once.
     """
     if dim.isStreaming:
         return dim
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if small else dim
+    return F.broadcast(dim) if _within_rows(dim, max_rows) else dim
 
 
 def join_dimension(

@@ -19,7 +19,7 @@ from salescope.operators import customers as cust
 from salescope.operators import profile as prof
 from salescope.operators import quality as qual
 from salescope.plans.workspace import run_folder
-from salescope.sources import sinks
+from salescope.sources import feather, sinks
 from salescope.sources.tables import (
     load_dataset,
     read_table,
@@ -87,6 +87,16 @@ def write_single_file_report(spark: SparkSession, data_dir: str, n: int = 10) ->
     return scan_csv(spark, out, schema=top.schema)
 
 
+def write_feather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the order feed as Feather files written by the executors and
+    read every file back."""
+    orders = read_table(spark, data_dir, "order_lines")
+    out = run_folder(spark, "feather")
+    feather.write_feather(orders, out)
+    feather.write_feather(orders, out)
+    return feather.scan_feather(spark, out, orders.schema)
+
+
 def write_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the payment export as JSON Lines and read it back with its schema."""
     txns = read_table(spark, data_dir, "flat_txns")

@@ -16,8 +16,12 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder for intermediate tables."""
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        value = spark.conf.get(key, None)
+    candidates = [
+        spark.conf.get("spark.checkpoint.dir", None),
+        spark.sparkContext.getCheckpointDir(),
+        spark.conf.get("spark.sql.warehouse.dir", None),
+    ]
+    for value in candidates:
         if value:
             return value.rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
