@@ -158,20 +158,24 @@ def top_customers_named(
 ) -> DataFrame:
     """The top-customers report with ``customer_name`` from the registry.
 
-    The registry is first narrowed to the n ranked ids (a broadcast semi-join
-    with an n-row side), so only those customers' rows are deduplicated;
-    registry copies of one customer are identical and count once. A left join
-    keeps every ranked customer; the name is NULL when none matches.
+    The top n rows are computed once and brought back (at most n rows); their
+    ids then filter the registry scan (pushed into Parquet as an ``IN``
+    filter), so only the ranked customers' registry rows are read past the
+    row-group statistics and deduplicated. Registry copies of one customer
+    are identical and count once. Every ranked customer is kept; the name is
+    NULL when none matches.
     """
     top = top_customers_by_revenue(orders, products, n)
-    ids = top.select("customer_id")
+    rows = top.collect()
+    ids = sorted({r.customer_id for r in rows if r.customer_id is not None})
     names = (
         customers.select("customer_id", F.col("name").alias("customer_name"))
-        .join(F.broadcast(ids), "customer_id", "left_semi")
+        .filter(F.col("customer_id").isin(ids))
         .dropDuplicates(["customer_id"])
     )
+    ranked = top.sparkSession.createDataFrame(rows, top.schema)
     return (
-        top.join(names, "customer_id", "left")
+        ranked.join(F.broadcast(names), "customer_id", "left")
         .select("customer_id", "total_spend", "order_count", "avg_order_value", "customer_name")
         .orderBy(F.desc_nulls_last("total_spend"), F.asc_nulls_first("customer_id"))
     )

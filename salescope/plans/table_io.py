@@ -27,14 +27,16 @@ from salescope.sources.tables import (
     scan_json,
     scan_orc,
     scan_parquet,
+    table_path,
 )
 
 log = logging.getLogger(__name__)
 
 
 def scan_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order feed exactly as stored: no filter, cast or deduplication."""
-    return read_table(spark, data_dir, "order_lines")
+    """The order feed exactly as stored, with the schema in its files: no
+    filter, cast or deduplication."""
+    return scan_parquet(spark, table_path(data_dir, "order_lines"))
 
 
 def write_parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

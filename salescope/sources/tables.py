@@ -74,6 +74,17 @@ FLAT_TXNS_SCHEMA = T.StructType(
 )
 
 
+# Declared schemas of the dataset tables. Reading with them skips schema
+# inference (a footer read per table and query) and makes a file whose
+# columns drifted from the data model fail loudly.
+DECLARED_SCHEMAS = {
+    "order_lines": ORDER_LINES_SCHEMA,
+    "products": PRODUCTS_SCHEMA,
+    "shoppers": CUSTOMERS_SCHEMA,
+    "flat_txns": FLAT_TXNS_SCHEMA,
+}
+
+
 class MissingTablesError(FileNotFoundError):
     """Raised once, naming every table a dataset folder lacks."""
 
@@ -98,14 +109,16 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a dataset folder."""
-    return scan_parquet(spark, table_path(data_dir, name))
+    """Read one table of a dataset folder, with its declared schema if it has one."""
+    schema = DECLARED_SCHEMAS.get(name)
+    path = table_path(data_dir, name)
+    return spark.read.schema(schema).parquet(path) if schema is not None else scan_parquet(spark, path)
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """Open a Parquet table, or return None when the path does not exist."""
+def _try_read(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Open a dataset table, or return None when it does not exist."""
     try:
-        return scan_parquet(spark, path)
+        return read_table(spark, data_dir, name)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -122,7 +135,7 @@ def load_dataset(
     All tables are checked before any is opened, and one
     :class:`MissingTablesError` names every absent table.
     """
-    opened = {n: _try_read(spark, table_path(data_dir, n)) for n in tables}
+    opened = {n: _try_read(spark, data_dir, n) for n in tables}
     missing = [n for n, df in opened.items() if df is None]
     if missing:
         raise MissingTablesError(data_dir, missing)
