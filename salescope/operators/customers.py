@@ -265,6 +265,33 @@ def approx_unique_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     return orders.agg(F.approx_count_distinct("customer_id", rsd).alias("approx_unique_customers"))
 
 
+def customer_cohorts(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue and active customers per registration cohort and order month.
+
+    A customer's cohort is the month of their registration date; customers
+    absent from the registry, or registered without a date, form the NULL
+    cohort; guest lines (no customer) are left out. Lines are first reduced
+    to one row per (customer, month), so a very active account adds one row
+    per month to the join with the registry, not its lines.
+    """
+    lines = sales_lines(orders, products, cols=("price",)).where(F.col("customer_id").isNotNull())
+    monthly = lines.groupBy("customer_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.sum("revenue_cents").alias("_cents")
+    )
+    cohorts = customers.groupBy("customer_id").agg(
+        F.trunc(F.min("registration_date"), "month").alias("cohort_month")
+    )
+    joined = monthly.join(cohorts, "customer_id", "left")
+    return (
+        joined.groupBy("cohort_month", "order_month")
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            amount_from_cents(F.sum("_cents")).alias("revenue"),
+        )
+        .orderBy(F.asc_nulls_first("cohort_month"), F.asc_nulls_first("order_month"))
+    )
+
+
 def customer_totals_from_sums(sums: DataFrame) -> DataFrame:
     """Report columns from per-customer ``_cents``, ``order_count``, ``_priced``."""
     return sums.select(

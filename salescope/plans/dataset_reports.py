@@ -258,3 +258,12 @@ def conform_order_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return qual.dedupe_order_lines(_orders(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qual.late_arrival_report(_orders(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    o, p = _both(spark, data_dir)
+    return cust.customer_cohorts(o, p, read_table(spark, data_dir, "shoppers"))
