@@ -18,30 +18,21 @@ from pyspark.sql import functions as F
 
 from salescope.functions.money import amount_from_cents, mean_from_cents
 from salescope.functions.rates import round_half_up
-from salescope.operators.joins import sized_for_broadcast
 from salescope.operators.sales import sales_lines
 
+
 def _rank_order():
     return (F.desc_nulls_last("_cents"), F.asc_nulls_first("customer_id"))
 
 
-def _customer_totals(orders: DataFrame, products: DataFrame, extra=()) -> DataFrame:
-    lines = sales_lines(orders, products, cols=("price",))
-    return lines.groupBy("customer_id").agg(
-        F.sum("revenue_cents").alias("_cents"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.count("revenue_cents").alias("_priced"),
-        *extra,
-    )
-
-
-def customer_sums(lines: DataFrame) -> DataFrame:
+def customer_sums(lines: DataFrame, extra=()) -> DataFrame:
     """Per-customer exact sums from priced lines: ``_cents``, ``order_count``
-    (lines) and ``_priced`` (lines with a revenue)."""
+    (lines) and ``_priced`` (lines with a revenue), plus ``extra`` aggregates."""
     return lines.groupBy("customer_id").agg(
         F.sum("revenue_cents").alias("_cents"),
         F.count(F.lit(1)).alias("order_count"),
         F.count("revenue_cents").alias("_priced"),
+        *extra,
     )
 
 
@@ -64,17 +55,7 @@ def top_customers_by_revenue(orders: DataFrame, products: DataFrame, n: int = 10
     counts lines, ``avg_order_value`` is the mean of non-NULL line revenue.
     NULL spend sorts last; ties go to the smaller ``customer_id``, NULL first.
     """
-    totals = _customer_totals(orders, products)
-    return (
-        totals.orderBy(*_rank_order())
-        .limit(n)
-        .select(
-            "customer_id",
-            amount_from_cents("_cents").alias("total_spend"),
-            "order_count",
-            mean_from_cents("_cents", "_priced").alias("avg_order_value"),
-        )
-    )
+    return top_customers_from_lines(sales_lines(orders, products, cols=("price",)), n)
 
 
 def rank_customers(orders: DataFrame, products: DataFrame, n: int = 100) -> DataFrame:
@@ -134,9 +115,8 @@ def customer_revenue(orders: DataFrame, products: DataFrame, n: int | None = 10)
 
 def top_customers_detail(orders: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """Top n customers with count, mean, largest and smallest line revenue."""
-    totals = _customer_totals(
-        orders,
-        products,
+    totals = customer_sums(
+        sales_lines(orders, products, cols=("price",)),
         extra=(F.max("revenue_cents").alias("_max"), F.min("revenue_cents").alias("_min")),
     )
     return (
@@ -311,6 +291,8 @@ def top_from_sums(sums: DataFrame, n: int = 10) -> DataFrame:
 
 __all__ = [
     "approx_unique_customers",
+    "customer_cohorts",
+    "customer_sums",
     "customer_category_pivot",
     "customer_category_sales",
     "customer_order_summary",
@@ -319,9 +301,10 @@ __all__ = [
     "format_top_customers",
     "high_value_customers",
     "rank_customers",
-    "sized_for_broadcast",
     "top_customers_by_revenue",
     "top_customers_detail",
+    "top_customers_from_lines",
+    "top_from_sums",
     "top_customers_named",
     "unique_customers",
 ]
