@@ -181,14 +181,25 @@ def customer_category_pivot(
 ) -> DataFrame:
     """One row per customer, one revenue column per category, 0 where empty.
 
-    Pass ``categories`` when they are known: otherwise Spark first runs a job
-    to find them and refuses more than 10,000. Lines of other category values
-    (case variants, NULL) feed no column but still give their customer a row.
+    With ``categories`` given, each column is a conditional sum in a single
+    aggregation: one shuffle of per-task partial rows on ``customer_id``.
+    Without it, Spark's ``pivot`` first runs a job to find the categories
+    (refusing more than 10,000) and aggregates twice. Lines of other category
+    values (case variants, NULL) feed no column but still give their
+    customer a row.
     """
     lines = sales_lines(orders, products)
-    values = None if categories is None else list(categories)
-    pivoted = lines.groupBy("customer_id").pivot("category", values).agg(F.sum("revenue_cents"))
-    cats = [c for c in pivoted.columns if c != "customer_id"]
+    if categories is None:
+        pivoted = lines.groupBy("customer_id").pivot("category").agg(F.sum("revenue_cents"))
+        cats = [c for c in pivoted.columns if c != "customer_id"]
+    else:
+        cats = list(categories)
+        pivoted = lines.groupBy("customer_id").agg(
+            *[
+                F.sum(F.when(F.col("category") == F.lit(c), F.col("revenue_cents"))).alias(c)
+                for c in cats
+            ]
+        )
     return pivoted.select(
         "customer_id",
         *[amount_from_cents(F.coalesce(F.col(f"`{c}`"), F.lit(0))).alias(c) for c in cats],

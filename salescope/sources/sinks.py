@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salescope.sources.text_options import CSV_WRITE_OPTIONS, JSON_WRITE_OPTIONS
 
@@ -30,17 +31,28 @@ def write_parquet_append(df: DataFrame, path: str, compression: str = "snappy")
 
 
 def write_parquet_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], compression: str = "snappy"
+    df: DataFrame,
+    path: str,
+    by: Sequence[str],
+    compression: str = "snappy",
+    files_per_value: int | None = None,
 ) -> None:
     """Replace a Parquet table written as one folder per value of ``by``.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few folders and each folder gets few, large files; filters on ``by``
-    later read only the matching folders.
+    Filters on ``by`` later read only the matching folders. By default rows
+    are not moved: each task sorts its own rows by the partition columns and
+    writes one file per value it holds. A feed that arrives roughly in time
+    order therefore gives each task one or two month folders. With
+    ``files_per_value`` the rows are first shuffled on the partition columns
+    plus a hash salt, so every value is spread over that many files and no
+    single task writes a whole busy month.
     """
     cols = list(by)
+    if files_per_value:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
+        df = df.repartition(*[F.col(c) for c in cols], salt)
     (
-        df.repartition(*cols)
+        df.sortWithinPartitions(*cols)
         .write.mode("overwrite")
         .option("compression", compression)
         .partitionBy(*cols)
