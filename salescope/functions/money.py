@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 
 def price_cents(price: Column | str) -> Column:
-    """Unit price in whole cents (half away from zero), NULL stays NULL."""
-    return F.round(F.col(price) * 100 if isinstance(price, str) else price * 100).cast("long")
+    """Unit price in whole cents (half away from zero); NULL and NaN give NULL."""
+    p = F.col(price) if isinstance(price, str) else price
+    return F.round(F.when(~F.isnan(p), p) * 100).cast("long")
 
 
 def revenue_cents(price: Column | str = "price", quantity: Column | str = "quantity") -> Column:
