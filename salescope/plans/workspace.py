@@ -16,11 +16,13 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder for intermediate tables."""
-    candidates = [
-        spark.conf.get("spark.checkpoint.dir", None),
-        spark.sparkContext.getCheckpointDir(),
-        spark.conf.get("spark.sql.warehouse.dir", None),
-    ]
+    candidates = [spark.conf.get("spark.checkpoint.dir", None)]
+    try:
+        candidates.append(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) have only confs.
+        pass
+    candidates.append(spark.conf.get("spark.sql.warehouse.dir", None))
     for value in candidates:
         if value:
             return value.rstrip("/")
