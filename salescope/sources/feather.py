@@ -162,14 +162,18 @@ class _FeatherWriter(DataSourceArrowWriter):
         return _StagedFiles(staged)
 
     def commit(self, messages):
+        from concurrent.futures import ThreadPoolExecutor
+
         filesystem, root = _filesystem(self.folder)
-        published = set()
         staged = [f for m in messages if m is not None for f in m.files]
+        moves = []
         for path in staged:
             _, src = _filesystem(path)
-            dst = posixpath.join(root, posixpath.basename(src))
-            filesystem.move(src, dst)
-            published.add(dst)
+            moves.append((src, posixpath.join(root, posixpath.basename(src))))
+        # Moves on object stores are copies; run them side by side.
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            list(pool.map(lambda m: filesystem.move(*m), moves))
+        published = {dst for _, dst in moves}
         if self.overwrite:
             # Replace the folder's earlier content: this writer's own data
             # files from earlier writes, never anything else.

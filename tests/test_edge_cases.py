@@ -150,3 +150,17 @@ def test_missing_column_is_named(spark):
     o = spark.createDataFrame([("o1", 1)], "order_id string, quantity int")
     with pytest.raises(ValueError, match="customer_id.*product_id.*order_date"):
         conform_schema(o, ORDERS_SCHEMA)
+
+
+def test_dedupe_with_a_third_of_rows_copies_of_one_line(spark):
+    line = ("dup", "c1", 1, 2, D(2024, 1, 1), D(2024, 1, 1, 1))
+    others = [(f"o{i}", f"c{i % 7}", 1, 1, D(2024, 1, 2), D(2024, 1, 2, 1)) for i in range(2000)]
+    feed = spark.createDataFrame(
+        [line] * 1000 + others,
+        "order_id string, customer_id string, product_id bigint, quantity bigint, order_date timestamp_ntz, ingested_at timestamp_ntz",
+    ).repartition(8)
+    from salescope.operators import quality
+
+    out = quality.dedupe_order_lines(feed)
+    assert out.count() == 2001
+    assert [tuple(r) for r in out.where("order_id = 'dup'").collect()] == [line]
