@@ -9,9 +9,10 @@ exactly-once across restarts:
   log lists exactly the files of committed micro-batches;
 * the live reports keep exact running sums per group in Spark's state
   store and, after each micro-batch, write the groups that changed to a
-  Parquet table partitioned by batch id. A replayed batch overwrites its
-  own partition only, so the table never double counts. The current report
-  is built from the newest row of every group.
+  Parquet table partitioned by batch id; every so many batches they also
+  write a snapshot of all groups. A replayed batch overwrites its own
+  partitions only, so nothing is double counted. The current report is
+  built from the latest snapshot plus the changes after it.
 
 Late lines (ordered weeks before they arrive) update the state of their
 month like any other line: month and category keys are few, so that state
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,51 +105,108 @@ def start_dedupe(
     return ingest_orders(dedupe_order_stream(stream, delay), sink_dir, checkpoint_dir, trigger)
 
 
-def _write_changes(table_dir: str):
+SNAPSHOT_COLUMN = "_upto"
+
+
+def _changes_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/changes"
+
+
+def _snapshots_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/snapshots"
+
+
+def _newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, order_col)]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order_col)).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
+    try:
+        snapshots = spark.read.parquet(_snapshots_dir(table_dir))
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    if upto is None:
+        return None, -1
+    return snapshots.where(F.col(SNAPSHOT_COLUMN) == F.lit(upto)).drop(SNAPSHOT_COLUMN), int(upto)
+
+
+def _sums_as_of(spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Newest row per key from the latest snapshot and the changes after it."""
+    snapshot, snap_batch = _latest_snapshot(spark, table_dir)
+    changes = spark.read.parquet(_changes_dir(table_dir)).where(F.col(BATCH_COLUMN) > F.lit(snap_batch))
+    if upto is not None:
+        changes = changes.where(F.col(BATCH_COLUMN) <= F.lit(upto))
+    if snapshot is not None:
+        changes = snapshot.withColumn(BATCH_COLUMN, F.lit(snap_batch).cast("long")).unionByName(changes)
+    return _newest_per_key(changes, keys, BATCH_COLUMN)
+
+
+def _write_changes(table_dir: str, keys: Sequence[str], compact_every: int):
     def write(changes: DataFrame, batch_id: int) -> None:
         (
             changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
-            .parquet(table_dir)
+            .parquet(_changes_dir(table_dir))
         )
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snapshot = _sums_as_of(changes.sparkSession, table_dir, keys, upto=batch_id)
+            (
+                snapshot.withColumn(SNAPSHOT_COLUMN, F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(SNAPSHOT_COLUMN)
+                .parquet(_snapshots_dir(table_dir))
+            )
 
     return write
 
 
 def maintain_sums(
-    sums: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    sums: DataFrame,
+    keys: Sequence[str],
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
-    """Run a streaming aggregate, writing changed groups per micro-batch.
-
-    ``sums`` is a streaming ``groupBy(...).agg(...)``; in update mode each
-    micro-batch emits only the groups its lines touched.
+    """Run a streaming aggregate keyed by ``keys``, writing changed groups
+    per micro-batch.
+
+    ``sums`` is a streaming ``groupBy(*keys).agg(...)``; in update mode each
+    micro-batch emits only the groups its lines touched. Every
+    ``compact_every`` batches the newest row of every group is written as a
+    snapshot, so readers never scan more than one snapshot plus
+    ``compact_every`` batches of changes, however long the stream has run.
     """
     writer = (
         sums.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_changes(table_dir))
+        .foreachBatch(_write_changes(table_dir, list(keys), compact_every))
     )
     return _start(writer, trigger)
 
 
 def latest_sums(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of every group in a table written by :func:`maintain_sums`."""
-    changes = spark.read.parquet(table_dir)
-    values = [c for c in changes.columns if c not in (*keys, BATCH_COLUMN)]
-    newest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _sums_as_of(spark, table_dir, keys)
 
 
 def start_monthly_trends(
-    stream: DataFrame, products: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    stream: DataFrame,
+    products: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Keep exact revenue and line counts per month up to date."""
     sums = tr.monthly_sums(sales_lines(stream, products, cols=("price",)))
-    return maintain_sums(sums, table_dir, checkpoint_dir, trigger)
+    return maintain_sums(sums, ["month"], table_dir, checkpoint_dir, trigger, compact_every)
 
 
 def monthly_trends_report(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -157,11 +216,16 @@ def monthly_trends_report(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_top_customers(
-    stream: DataFrame, products: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    stream: DataFrame,
+    products: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Keep exact revenue and line counts per customer up to date."""
     sums = cust.customer_sums(sales_lines(stream, products, cols=("price",)))
-    return maintain_sums(sums, table_dir, checkpoint_dir, trigger)
+    return maintain_sums(sums, ["customer_id"], table_dir, checkpoint_dir, trigger, compact_every)
 
 
 def top_customers_report(spark: SparkSession, table_dir: str, n: int = 10) -> DataFrame:
@@ -170,11 +234,16 @@ def top_customers_report(spark: SparkSession, table_dir: str, n: int = 10) -> Da
 
 
 def start_category_sales(
-    stream: DataFrame, products: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    stream: DataFrame,
+    products: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Keep exact revenue, units and line counts per category up to date."""
     sums = cat.category_sums(sales_lines(stream, products))
-    return maintain_sums(sums, table_dir, checkpoint_dir, trigger)
+    return maintain_sums(sums, ["category"], table_dir, checkpoint_dir, trigger, compact_every)
 
 
 def category_sales_report(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -95,8 +95,9 @@ def test_live_reports_equal_batch_reports(spark, workdir, feed, catalog):
         def arrive_here(i, land=land):
             spark.createDataFrame(BATCHES[i], ORDER_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(land)
 
-        _run(spark, land, arrive_here, lambda s: start(s, catalog, table, ckpt, ONCE))
+        _run(spark, land, arrive_here, lambda s: start(s, catalog, table, ckpt, ONCE, compact_every=2))
         live = report(spark, table).collect()
         assert [tuple(r) for r in live] == [tuple(r) for r in batch(everything, catalog).collect()]
+    assert os.path.isdir(os.path.join(workdir, "t0", "snapshots"))
     months = {r.month: r.current_revenue for r in streaming.monthly_trends_report(spark, os.path.join(workdir, "t0")).collect()}
     assert months[dt.date(2024, 1, 1)] == 20.0 + 2.5 + 10.0 + 40.0
