@@ -57,12 +57,17 @@ def join_dimension(
     key: str,
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    keep_fact_order: bool = True,
 ) -> DataFrame:
-    """Equi-join ``fact`` to ``dim`` on ``key``, keeping fact columns first.
+    """Equi-join ``fact`` to ``dim`` on ``key``.
 
     NULL keys never match. A key listed twice in ``dim`` multiplies its fact
-    rows, as an inner join does.
+    rows, as an inner join does. With ``keep_fact_order`` the fact columns
+    come first in their own order, then the dimension's; otherwise ``key``
+    leads, as in any join on a column name.
     """
-    dim_cols = [c for c in dim.columns if c != key]
     joined = fact.join(sized_for_broadcast(dim, max_broadcast_rows), key, how)
+    if not keep_fact_order:
+        return joined
+    dim_cols = [c for c in dim.columns if c != key]
     return joined.select(*[F.col(f"`{c}`") for c in fact.columns], *[F.col(f"`{c}`") for c in dim_cols])

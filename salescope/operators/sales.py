@@ -39,7 +39,8 @@ def sales_lines(
     rows are spread over tasks; see :mod:`salescope.functions.money`.
     """
     needed = list(dict.fromkeys([*cols, "price"]))
-    lines = enrich_orders(orders, products, needed)
+    dim = products.select("product_id", *needed)
+    lines = join_dimension(orders, dim, "product_id", "inner", keep_fact_order=False)
     return lines.withColumn("revenue_cents", revenue_cents("price", "quantity"))
 
 
@@ -48,8 +49,8 @@ def line_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     No discount or tax applies; revenue is NULL when price or quantity is.
     """
-    lines = sales_lines(orders, products)
-    return lines.withColumn("revenue", amount_from_cents("revenue_cents")).drop("revenue_cents")
+    lines = enrich_orders(orders, products)
+    return lines.withColumn("revenue", amount_from_cents(revenue_cents("price", "quantity")))
 
 
 def _as_start(start: str | dt.date | dt.datetime) -> Column:
