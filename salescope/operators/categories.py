@@ -129,6 +129,34 @@ def category_detail(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def top_products_by_category(orders: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
+    """The n products with the most revenue in each category.
+
+    ``rank`` is 1..n within a category (ties by the smaller ``product_id``);
+    NULL revenue ranks last and the NULL category is one group. Products
+    are aggregated first, and the per-category limit is applied inside
+    each task before the shuffle (a partial window group limit), so a
+    category never sends all of its products to one task.
+    """
+    lines = sales_lines(orders, products, cols=("category", "product_name", "price"))
+    per_product = lines.groupBy("category", "product_id", "product_name").agg(
+        F.sum("revenue_cents").alias("_cents"),
+        F.sum("quantity").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    order = Window.partitionBy("category").orderBy(F.desc_nulls_last("_cents"), F.asc("product_id"))
+    ranked = per_product.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.orderBy(F.asc_nulls_first("category"), "rank").select(
+        "category",
+        "rank",
+        "product_id",
+        "product_name",
+        amount_from_cents("_cents").alias("revenue"),
+        "units",
+        "lines",
+    )
+
+
 def distinct_categories(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Category values that have at least one line (NULL once, if present)."""
     return sales_lines(orders, products).select("category").distinct()

@@ -122,6 +122,10 @@ def major_categories(spark: SparkSession, data_dir: str, above: float = 100_000)
     return cat.major_categories(*_both(spark, data_dir), above=above)
 
 
+def top_products_by_category(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return cat.top_products_by_category(*_both(spark, data_dir), n=n)
+
+
 def units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.units_by_product(_orders(spark, data_dir))
 

@@ -56,3 +56,12 @@ def test_skewed_generator_forms_no_pairs(spark):
     plan = formatted_plan(generate.gen_orders_skewed(c, p, 1_000, 1))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_top_products_limit_runs_before_the_shuffle(spark, data_root):
+    from salescope.operators import categories
+
+    d = os.path.join(data_root, "sf0.001")
+    top = categories.top_products_by_category(read_table(spark, d, "order_lines"), read_table(spark, d, "products"))
+    plan = formatted_plan(top)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
