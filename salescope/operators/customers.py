@@ -283,6 +283,33 @@ def customer_cohorts(orders: DataFrame, products: DataFrame, customers: DataFram
     )
 
 
+def repeat_purchase_rate(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per registration cohort: customers who bought, those who bought in two
+    or more calendar months, and that share in percent.
+
+    Lines are reduced to one row per (customer, month) before anything else
+    is shuffled, so a very active account costs one row per month. Guests
+    are left out; customers absent from the registry form the NULL cohort.
+    """
+    lines = sales_lines(orders, products, cols=("price",)).where(F.col("customer_id").isNotNull())
+    months = lines.groupBy("customer_id").agg(
+        F.count_distinct(F.trunc("order_date", "month")).alias("_months")
+    )
+    cohorts = customers.groupBy("customer_id").agg(
+        F.trunc(F.min("registration_date"), "month").alias("cohort_month")
+    )
+    grouped = months.join(cohorts, "customer_id", "left").groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("_months") >= 2).alias("repeat_buyers"),
+    )
+    return grouped.select(
+        "cohort_month",
+        "buyers",
+        "repeat_buyers",
+        F.round(F.col("repeat_buyers") * 100.0 / F.col("buyers"), 2).alias("repeat_pct"),
+    ).orderBy(F.asc_nulls_first("cohort_month"))
+
+
 def customer_totals_from_sums(sums: DataFrame) -> DataFrame:
     """Report columns from per-customer ``_cents``, ``order_count``, ``_priced``."""
     return sums.select(

@@ -268,6 +268,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return qual.late_arrival_report(_orders(spark, data_dir))
 
 
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    o, p = _both(spark, data_dir)
+    return cust.repeat_purchase_rate(o, p, read_table(spark, data_dir, "shoppers"))
+
+
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     o, p = _both(spark, data_dir)
     return cust.customer_cohorts(o, p, read_table(spark, data_dir, "shoppers"))
