@@ -191,18 +191,21 @@ def customer_category_pivot(
     lines = sales_lines(orders, products)
     if categories is None:
         pivoted = lines.groupBy("customer_id").pivot("category").agg(F.sum("revenue_cents"))
-        cats = [c for c in pivoted.columns if c != "customer_id"]
+        cats = pivoted.columns[1:]
+        pivoted = pivoted.toDF("customer_id", *[f"_c{i}" for i in range(len(cats))])
     else:
         cats = list(categories)
         pivoted = lines.groupBy("customer_id").agg(
             *[
-                F.sum(F.when(F.col("category") == F.lit(c), F.col("revenue_cents"))).alias(c)
-                for c in cats
+                F.sum(F.when(F.col("category") == F.lit(c), F.col("revenue_cents"))).alias(f"_c{i}")
+                for i, c in enumerate(cats)
             ]
         )
+    # Categories that differ only in case ('Clothing', 'CLOTHING') name the
+    # output columns but are never resolved by name.
     return pivoted.select(
         "customer_id",
-        *[amount_from_cents(F.coalesce(F.col(f"`{c}`"), F.lit(0))).alias(c) for c in cats],
+        *[amount_from_cents(F.coalesce(F.col(f"_c{i}"), F.lit(0))).alias(c) for i, c in enumerate(cats)],
     )
 
 

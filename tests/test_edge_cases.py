@@ -164,3 +164,15 @@ def test_dedupe_with_a_third_of_rows_copies_of_one_line(spark):
     out = quality.dedupe_order_lines(feed)
     assert out.count() == 2001
     assert [tuple(r) for r in out.where("order_id = 'dup'").collect()] == [line]
+
+
+def test_pivot_on_categories_differing_only_in_case(spark):
+    cat = products(spark, [(1, "A", "Clothing", 1.0), (2, "B", "CLOTHING", 2.0), (3, "C", None, 4.0)])
+    o = orders(spark, [(1, 1, 1, 1, D(2024, 1, 1)), (2, 1, 2, 1, D(2024, 1, 1)), (3, 2, 3, 1, D(2024, 1, 1))])
+    for values in (["Clothing", "CLOTHING"], None):
+        pivot = customers.customer_category_pivot(o, cat, values)
+        assert pivot.columns[0] == "customer_id"
+        assert {"Clothing", "CLOTHING"} <= set(pivot.columns[1:])
+        rows = {r[0]: dict(zip(pivot.columns[1:], r[1:])) for r in pivot.collect()}
+        assert rows[1]["Clothing"] == 1.0 and rows[1]["CLOTHING"] == 2.0
+        assert rows[2]["Clothing"] == 0.0 and rows[2]["CLOTHING"] == 0.0

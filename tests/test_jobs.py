@@ -106,3 +106,21 @@ def test_sum_by_key_closed_form(spark):
     sums = profile.sum_by_key(rows, "customer_id", "amount").collect()
     assert len(sums) == 1000
     assert all(r.total_amount == 100 * (r.customer_id + 100) for r in sums)
+
+
+def test_revenue_has_one_total_on_untidy_data(spark, odd_dir):
+    from salescope.operators import categories, customers, trends
+
+    orders, products = read_table(spark, odd_dir, "order_lines"), read_table(spark, odd_dir, "products")
+    cents = lambda values: round(sum(v for v in values if v is not None) * 100)
+    total = round(categories.total_revenue(orders, products).first()[0] * 100)
+    by_customer = cents(r.total_revenue for r in customers.customer_revenue(orders, products, n=None).collect())
+    by_category = cents(r.total_revenue for r in categories.sales_by_category(orders, products).collect())
+    by_month = cents(r.current_revenue for r in trends.monthly_trends(orders, products).collect())
+    by_quarter = cents(r.quarterly_revenue for r in trends.quarterly_revenue(orders, products).collect())
+    running = round(trends.cumulative_revenue(orders, products).collect()[-1].cumulative_revenue * 100)
+    all_categories = [r.category for r in categories.distinct_categories(orders, products).collect() if r.category]
+    pivot = customers.customer_category_pivot(orders, products, all_categories).collect()
+    nulls = sum(r.total_revenue or 0 for r in categories.sales_by_category(orders, products).collect() if r.category is None)
+    by_pivot = cents(sum(r[1:]) for r in pivot) + round(nulls * 100)
+    assert by_customer == by_category == by_month == by_quarter == running == by_pivot == total
