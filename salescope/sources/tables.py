@@ -181,9 +181,11 @@ def scan_csv(
 
     With ``schema`` the text is parsed straight into those types. Without it,
     types are inferred (one extra pass over ``sampling_ratio`` of the rows;
-    pass a schema for large inputs) and zone-less timestamp text becomes
-    ``timestamp_ntz`` by a second, typed read, so wall-clock values never
-    pass through the session time zone. Quoted fields may hold line breaks,
+    pass a schema for large inputs), then the text is read a second time
+    with the inferred types, adjusted in two ways. Zone-less timestamp text
+    becomes ``timestamp_ntz``, so wall-clock values never pass through the
+    session time zone. Inferred integers widen to 64 bits, so a larger value
+    outside the sample still fits. Quoted fields may hold line breaks,
     so each file is read by one task; write many files for parallel reads.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
@@ -195,11 +197,10 @@ def scan_csv(
             .csv(path)
             .schema
         )
+        widened = {T.TimestampType: T.TimestampNTZType(), T.IntegerType: T.LongType()}
         schema = T.StructType(
             [
-                T.StructField(f.name, T.TimestampNTZType(), f.nullable)
-                if isinstance(f.dataType, T.TimestampType)
-                else f
+                T.StructField(f.name, widened.get(type(f.dataType), f.dataType), f.nullable)
                 for f in inferred.fields
             ]
         )
