@@ -11,8 +11,9 @@ commits: the driver moves exactly the files reported by successful tasks
 into the folder, so a failed or retried task leaves no partial or duplicate
 file behind. On abort, the staged files of this write are removed.
 
-Reading gives each file its own partition; a task memory-maps its file and
-yields it batch by batch, converted to the requested schema.
+Reading packs small files into partitions of about ``maxPartitionBytes``
+(a larger file is a partition of its own); a task opens its files one by
+one and yields them batch by batch, converted to the requested schema.
 
 Paths may be local or any URI that ``pyarrow.fs`` understands (``s3://``,
 ``hdfs://``, ``gs://``), which is what a cluster needs: every executor must
@@ -39,6 +40,8 @@ FORMAT_NAME = "feather"
 FILE_SUFFIX = ".arrow"
 # Largest file a writer produces before rolling to the next one.
 DEFAULT_MAX_FILE_BYTES = 512 * 1024 * 1024
+# Bytes of small files a reader task takes on before starting another task.
+DEFAULT_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def _filesystem(path: str):
@@ -47,22 +50,44 @@ def _filesystem(path: str):
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
-def _data_files(filesystem, folder: str) -> list[str]:
+def _data_file_infos(filesystem, folder: str) -> list:
     from pyarrow import fs
 
     infos = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
     return sorted(
-        i.path
-        for i in infos
-        if i.type == fs.FileType.File
-        and posixpath.basename(i.path).startswith("part-")
-        and i.path.endswith(FILE_SUFFIX)
+        (
+            i
+            for i in infos
+            if i.type == fs.FileType.File
+            and posixpath.basename(i.path).startswith("part-")
+            and i.path.endswith(FILE_SUFFIX)
+        ),
+        key=lambda i: i.path,
     )
 
 
+def _data_files(filesystem, folder: str) -> list[str]:
+    return [i.path for i in _data_file_infos(filesystem, folder)]
+
+
 @dataclass
-class _FeatherFile(InputPartition):
-    path: str
+class _FeatherFiles(InputPartition):
+    paths: list[str]
+
+
+def _pack(infos, prefix: str, target_bytes: int) -> list[_FeatherFiles]:
+    """Group files into partitions of about ``target_bytes`` each; a file
+    larger than that is a partition of its own."""
+    parts, current, size = [], [], 0
+    for info in infos:
+        if current and size + info.size > target_bytes:
+            parts.append(_FeatherFiles(current))
+            current, size = [], 0
+        current.append(prefix + info.path)
+        size += info.size
+    if current:
+        parts.append(_FeatherFiles(current))
+    return parts
 
 
 @dataclass
@@ -92,7 +117,8 @@ class FeatherSource(DataSource):
             return from_arrow_schema(pa.ipc.open_file(handle).schema, prefer_timestamp_ntz=True)
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return _FeatherReader(self.options["path"], schema)
+        target = int(self.options.get("maxPartitionBytes", DEFAULT_PARTITION_BYTES))
+        return _FeatherReader(self.options["path"], schema, target)
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
         max_bytes = int(self.options.get("maxFileBytes", DEFAULT_MAX_FILE_BYTES))
@@ -100,27 +126,29 @@ class FeatherSource(DataSource):
 
 
 class _FeatherReader(DataSourceReader):
-    def __init__(self, folder: str, schema: T.StructType):
+    def __init__(self, folder: str, schema: T.StructType, partition_bytes: int):
         self.folder = folder
         self.schema = schema
+        self.partition_bytes = partition_bytes
 
     def partitions(self):
         filesystem, root = _filesystem(self.folder)
         prefix = self.folder[: len(self.folder) - len(root)] if "://" in self.folder else ""
-        return [_FeatherFile(prefix + p) for p in _data_files(filesystem, root)]
+        return _pack(_data_file_infos(filesystem, root), prefix, self.partition_bytes)
 
-    def read(self, partition: _FeatherFile):
+    def read(self, partition: _FeatherFiles):
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_schema
 
         target = to_arrow_schema(self.schema)
-        filesystem, path = _filesystem(partition.path)
-        with filesystem.open_input_file(path) as handle:
-            reader = pa.ipc.open_file(handle)
-            for i in range(reader.num_record_batches):
-                batch = reader.get_batch(i)
-                columns = [batch.column(f.name).cast(f.type) for f in target]
-                yield pa.RecordBatch.from_arrays(columns, schema=target)
+        for name in partition.paths:
+            filesystem, path = _filesystem(name)
+            with filesystem.open_input_file(path) as handle:
+                reader = pa.ipc.open_file(handle)
+                for i in range(reader.num_record_batches):
+                    batch = reader.get_batch(i)
+                    columns = [batch.column(f.name).cast(f.type) for f in target]
+                    yield pa.RecordBatch.from_arrays(columns, schema=target)
 
 
 class _FeatherWriter(DataSourceArrowWriter):
