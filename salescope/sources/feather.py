@@ -250,7 +250,7 @@ def write_feather(df: DataFrame, path: str, mode: str = "overwrite", max_file_by
 
 
 def scan_feather(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a folder of Feather files as one table, one task per file."""
+    """Read a folder of Feather files as one table; small files share a task."""
     register(spark)
     reader = spark.read.format(FORMAT_NAME)
     if schema is not None:
