@@ -124,3 +124,31 @@ def test_revenue_has_one_total_on_untidy_data(spark, odd_dir):
     nulls = sum(r.total_revenue or 0 for r in categories.sales_by_category(orders, products).collect() if r.category is None)
     by_pivot = cents(sum(r[1:]) for r in pivot) + round(nulls * 100)
     assert by_customer == by_category == by_month == by_quarter == running == by_pivot == total
+
+
+def test_cli_fails_with_status_one_naming_missing_tables(workdir):
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    done = subprocess.run(
+        [sys.executable, "-m", "salescope.plans.cli", "sales-report", os.path.join(workdir, "absent"), workdir],
+        capture_output=True,
+        text=True,
+        env=env,
+        timeout=300,
+    )
+    assert done.returncode == 1
+    assert "order_lines, products" in done.stderr
+
+
+def test_analytics_run_logs_table_shapes(spark, data_root, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="salescope.plans.sales_jobs"):
+        rows = sales_jobs.analytics_run(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert [r.report for r in rows] == ["top_customers", "sales_by_category", "monthly_trends"]
+    logged = " ".join(r.getMessage() for r in caplog.records)
+    for table in ("shoppers", "products", "order_lines"):
+        assert f"loaded {table}:" in logged
