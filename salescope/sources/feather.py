@@ -240,7 +240,9 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeatherSource)
 
 
-def write_feather(df: DataFrame, path: str, mode: str = "overwrite", max_file_bytes: int | None = None) -> None:
+def write_feather(
+    df: DataFrame, path: str, mode: str = "overwrite", max_file_bytes: int | None = None
+) -> None:
     """Write ``df`` as a folder of Feather files, one or more per partition."""
     register(df.sparkSession)
     writer = df.write.format(FORMAT_NAME).mode(mode)

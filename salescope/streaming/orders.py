@@ -133,7 +133,9 @@ def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | N
     return snapshots.where(F.col(SNAPSHOT_COLUMN) == F.lit(upto)).drop(SNAPSHOT_COLUMN), int(upto)
 
 
-def _sums_as_of(spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+def _sums_as_of(
+    spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int | None = None
+) -> DataFrame:
     """Newest row per key from the latest snapshot and the changes after it."""
     snapshot, snap_batch = _latest_snapshot(spark, table_dir)
     changes = spark.read.parquet(_changes_dir(table_dir)).where(F.col(BATCH_COLUMN) > F.lit(snap_batch))
