@@ -21,12 +21,19 @@ from salescope.operators.sales import sales_lines
 
 
 def monthly_sums(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact sums per (``by``..., month) from priced lines."""
-    return lines.groupBy(*by, month_start("order_date").alias("month")).agg(
+    """Exact sums per (``by``..., month) from priced lines.
+
+    Without ``by`` the result has one row per calendar month (a few hundred
+    at most), so after the parallel aggregation it is gathered into a single
+    partition: its windows and final sort then run in one task with no
+    further exchanges. With ``by`` the series stay spread over partitions.
+    """
+    sums = lines.groupBy(*by, month_start("order_date").alias("month")).agg(
         F.sum("revenue_cents").alias("_cents"),
         F.count(F.lit(1)).alias("transaction_count"),
         F.count("revenue_cents").alias("_priced"),
     )
+    return sums if by else sums.repartition(1)
 
 
 def trends_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -136,9 +143,11 @@ def calendar_trends(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue keyed by calendar ``year`` and ``month`` number with
     'yyyy-MM' text, the previous month with sales and growth."""
     lines = sales_lines(orders, products, cols=("price",))
-    sums = lines.groupBy(
-        F.year("order_date").alias("year"), F.month("order_date").alias("month")
-    ).agg(F.sum("revenue_cents").alias("_cents"))
+    sums = (
+        lines.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(F.sum("revenue_cents").alias("_cents"))
+        .repartition(1)
+    )
     series = Window.partitionBy(F.col("year").isNull()).orderBy("year", "month")
     prev = F.lag("_cents").over(series)
     year_month = F.when(
