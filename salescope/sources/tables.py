@@ -176,6 +176,7 @@ def scan_csv(
     path: str,
     schema: T.StructType | None = None,
     sampling_ratio: float = 1.0,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV with a header row.
 
@@ -186,9 +187,11 @@ def scan_csv(
     becomes ``timestamp_ntz``, so wall-clock values never pass through the
     session time zone. Inferred integers widen to 64 bits, so a larger value
     outside the sample still fits. Quoted fields may hold line breaks,
-    so each file is read by one task; write many files for parallel reads.
+    so by default each file is read by one task; write many files for
+    parallel reads, or pass ``multi_line=False`` for exports known to have
+    no line breaks inside fields, which Spark then splits across tasks.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is None:
         inferred = (
             reader.option("inferSchema", "true")
