@@ -101,3 +101,23 @@ def test_live_reports_equal_batch_reports(spark, workdir, feed, catalog):
     assert os.path.isdir(os.path.join(workdir, "t0", "snapshots"))
     months = {r.month: r.current_revenue for r in streaming.monthly_trends_report(spark, os.path.join(workdir, "t0")).collect()}
     assert months[dt.date(2024, 1, 1)] == 20.0 + 2.5 + 10.0 + 40.0
+
+
+def test_cli_ingest_and_live_report(spark, workdir, feed, catalog):
+    from salescope.plans import cli
+    from salescope.sources import write_parquet
+
+    landing, arrive, everything = feed
+    arrive(0)
+    arrive(1)
+    data_dir = os.path.join(workdir, "data")
+    write_parquet(catalog, os.path.join(data_dir, "products.parquet"))
+    sink, table = os.path.join(workdir, "sink"), os.path.join(workdir, "categories")
+    assert cli.main(["ingest", landing, sink, os.path.join(workdir, "c1"), "--once"]) == 0
+    assert cli.main(["live", "categories", landing, data_dir, table, os.path.join(workdir, "c2"), "--once"]) == 0
+    arrive(2)
+    assert cli.main(["ingest", landing, sink, os.path.join(workdir, "c1"), "--once"]) == 0
+    assert _rows(scan_parquet(spark, sink)) == _rows(everything)
+    assert cli.main(["live", "categories", landing, data_dir, table, os.path.join(workdir, "c2"), "--once"]) == 0
+    live = [tuple(r) for r in streaming.category_sales_report(spark, table).collect()]
+    assert live == [tuple(r) for r in categories.sales_by_category(everything, catalog).collect()]
