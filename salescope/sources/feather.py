@@ -9,7 +9,10 @@ starts a new file when the current one passes ``maxFileBytes``, so no file
 outgrows what a reader can map. The files become visible only when the job
 commits: the driver moves exactly the files reported by successful tasks
 into the folder, so a failed or retried task leaves no partial or duplicate
-file behind. On abort, the staged files of this write are removed.
+file behind. On abort, the staged files of this write are removed. File
+names carry a tag of the Spark application, and overwriting replaces only
+files with the current tag: the library never deletes data it did not
+write in the same run.
 
 Reading packs small files into partitions of about ``maxPartitionBytes``
 (a larger file is a partition of its own); a task opens its files one by
@@ -122,7 +125,8 @@ class FeatherSource(DataSource):
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
         max_bytes = int(self.options.get("maxFileBytes", DEFAULT_MAX_FILE_BYTES))
-        return _FeatherWriter(self.options["path"], schema, overwrite, max_bytes)
+        run_tag = self.options.get("runTag") or "untagged"
+        return _FeatherWriter(self.options["path"], schema, overwrite, max_bytes, run_tag)
 
 
 class _FeatherReader(DataSourceReader):
@@ -152,11 +156,12 @@ class _FeatherReader(DataSourceReader):
 
 
 class _FeatherWriter(DataSourceArrowWriter):
-    def __init__(self, folder: str, schema: T.StructType, overwrite: bool, max_bytes: int):
+    def __init__(self, folder: str, schema: T.StructType, overwrite: bool, max_bytes: int, run_tag: str):
         self.folder = folder.rstrip("/")
         self.schema = schema
         self.overwrite = overwrite
         self.max_bytes = max_bytes
+        self.run_tag = run_tag
         self.write_id = uuid.uuid4().hex
         self.staging = f"{self.folder}/_staging-{self.write_id}"
 
@@ -173,7 +178,7 @@ class _FeatherWriter(DataSourceArrowWriter):
         try:
             for batch in iterator:
                 if writer is None:
-                    name = f"part-{task}-{len(staged):04d}-{self.write_id}{FILE_SUFFIX}"
+                    name = f"part-{task}-{len(staged):04d}-{self.run_tag}-{self.write_id}{FILE_SUFFIX}"
                     staged.append(posixpath.join(self.staging, name))
                     sink = filesystem.open_output_stream(posixpath.join(staging, name))
                     writer = pa.ipc.new_file(sink, batch.schema)
@@ -194,6 +199,18 @@ class _FeatherWriter(DataSourceArrowWriter):
 
         filesystem, root = _filesystem(self.folder)
         staged = [f for m in messages if m is not None for f in m.files]
+        earlier = []
+        if self.overwrite:
+            earlier = _data_files(filesystem, root)
+            # Overwrite replaces only data files this application wrote;
+            # anything else in the folder is left alone and the write stops.
+            foreign = [p for p in earlier if f"-{self.run_tag}-" not in posixpath.basename(p)]
+            if foreign:
+                self.abort(messages)
+                raise FileExistsError(
+                    f"feather: {self.folder!r} holds {len(foreign)} data file(s) from another run; "
+                    "write to a new folder or remove them first"
+                )
         moves = []
         for path in staged:
             _, src = _filesystem(path)
@@ -201,13 +218,8 @@ class _FeatherWriter(DataSourceArrowWriter):
         # Moves on object stores are copies; run them side by side.
         with ThreadPoolExecutor(max_workers=16) as pool:
             list(pool.map(lambda m: filesystem.move(*m), moves))
-        published = {dst for _, dst in moves}
-        if self.overwrite:
-            # Replace the folder's earlier content: this writer's own data
-            # files from earlier writes, never anything else.
-            for old in _data_files(filesystem, root):
-                if old not in published:
-                    filesystem.delete_file(old)
+        for old in earlier:
+            filesystem.delete_file(old)
         _, staging = _filesystem(self.staging)
         filesystem.delete_dir(staging)
 
@@ -240,12 +252,28 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeatherSource)
 
 
+def _run_tag(spark: SparkSession) -> str:
+    """A short tag naming this Spark application in file names."""
+    import hashlib
+
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        app = spark.conf.get("spark.app.id", None) or "session"
+    return hashlib.sha256(app.encode()).hexdigest()[:12]
+
+
 def write_feather(
     df: DataFrame, path: str, mode: str = "overwrite", max_file_bytes: int | None = None
 ) -> None:
-    """Write ``df`` as a folder of Feather files, one or more per partition."""
+    """Write ``df`` as a folder of Feather files, one or more per partition.
+
+    ``overwrite`` replaces the data files this application wrote to the
+    folder earlier; a folder holding other data files is refused (nothing
+    is published and ``FileExistsError`` names the cause).
+    """
     register(df.sparkSession)
-    writer = df.write.format(FORMAT_NAME).mode(mode)
+    writer = df.write.format(FORMAT_NAME).mode(mode).option("runTag", _run_tag(df.sparkSession))
     if max_file_bytes is not None:
         writer = writer.option("maxFileBytes", str(max_file_bytes))
     writer.save(path)
