@@ -105,9 +105,13 @@ def approx_quantiles(
     memory per task). NULLs are ignored; each value occurs in the data."""
     accuracy = int(math.ceil(1.0 / rel_error))
     probs = [float(p) for p in probs]
-    values = F.percentile_approx(F.col(column), probs, accuracy)
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("prob"), values.alias("value"))
     dtype = df.schema[column].dataType.simpleString()
+    # With no non-NULL value the sketch has no answer: one NULL per probability.
+    values = F.coalesce(
+        F.percentile_approx(F.col(column), probs, accuracy),
+        F.array(*[F.lit(None).cast(dtype) for _ in probs]),
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("prob"), values.alias("value"))
     return (
         df.agg(pairs.alias("_pairs"))
         .select(F.inline("_pairs"))

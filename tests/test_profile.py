@@ -62,3 +62,9 @@ def test_table_shapes(spark, feed):
     shapes = profile.table_shapes({"a": feed, "b": feed.select("order_id")}).collect()
     n = feed.count()
     assert [(r.table_name, r.row_count, r.column_count) for r in shapes] == [("a", n, 6), ("b", n, 1)]
+
+
+def test_quartiles_of_no_values(spark):
+    empty = spark.createDataFrame([(None,), (None,)], "quantity bigint")
+    rows = profile.approx_quantiles(empty, "quantity").collect()
+    assert [(r.prob, r.value) for r in rows] == [(0.25, None), (0.5, None), (0.75, None)]
