@@ -121,3 +121,22 @@ def test_cli_ingest_and_live_report(spark, workdir, feed, catalog):
     assert cli.main(["live", "categories", landing, data_dir, table, os.path.join(workdir, "c2"), "--once"]) == 0
     live = [tuple(r) for r in streaming.category_sales_report(spark, table).collect()]
     assert live == [tuple(r) for r in categories.sales_by_category(everything, catalog).collect()]
+
+
+def test_replayed_micro_batch_is_not_counted_twice(spark, workdir):
+    from salescope.streaming import orders as live
+
+    table = os.path.join(workdir, "sums")
+    write = live._write_changes(table, ["k"], compact_every=2)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, total long")
+    second = spark.createDataFrame([("a", 5)], "k string, total long")
+    write(first, 0)
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    rows = {r.k: r.total for r in live.latest_sums(spark, table, ["k"]).collect()}
+    assert rows == {"a": 5, "b": 2}
+    assert os.path.isdir(os.path.join(table, "snapshots", "_upto=1"))
+    write(spark.createDataFrame([("b", 7)], "k string, total long"), 2)
+    rows = {r.k: r.total for r in live.latest_sums(spark, table, ["k"]).collect()}
+    assert rows == {"a": 5, "b": 7}
