@@ -224,7 +224,7 @@ def customer_profit(
     lines = sales_lines(orders, products, cols=("price",))
     grouped = lines.groupBy("customer_id").agg(F.sum("revenue_cents").alias("_cents"))
     profit = F.try_divide(
-        (F.col("_cents") * F.lit(numerator)).cast("double"),
+        (F.col("_cents").cast("decimal(38,0)") * F.lit(numerator)).cast("double"),
         F.lit(float(denominator * 100)),
     )
     return grouped.select("customer_id", profit.alias("total_profit"))
