@@ -131,7 +131,11 @@ def test_cli_fails_with_status_one_naming_missing_tables(workdir):
     import sys
 
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    env = dict(os.environ, PYTHONPATH=root)
+    env = dict(
+        os.environ,
+        PYTHONPATH=root,
+        PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell",
+    )
     done = subprocess.run(
         [sys.executable, "-m", "salescope.plans.cli", "sales-report", os.path.join(workdir, "absent"), workdir],
         capture_output=True,
