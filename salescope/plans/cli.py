@@ -43,6 +43,7 @@ def _wait(query) -> None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; return the process status (0 on success, 1 on failure)."""
     parser = argparse.ArgumentParser(prog="salescope")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("sales-report", help="top customers, categories and trends; trends to CSV")

@@ -103,9 +103,11 @@ class FeatherSource(DataSource):
 
     @classmethod
     def name(cls) -> str:
+        """The format name used with ``spark.read.format`` and ``df.write.format``."""
         return FORMAT_NAME
 
     def schema(self):
+        """The schema of the first data file, when the reader was given none."""
         folder = self.options.get("path")
         if not folder:
             raise ValueError("feather: a path is required")
@@ -120,10 +122,12 @@ class FeatherSource(DataSource):
             return from_arrow_schema(pa.ipc.open_file(handle).schema, prefer_timestamp_ntz=True)
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
+        """A reader packing small files into partitions of ``maxPartitionBytes``."""
         target = int(self.options.get("maxPartitionBytes", DEFAULT_PARTITION_BYTES))
         return _FeatherReader(self.options["path"], schema, target)
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
+        """A staged writer rolling files at ``maxFileBytes``, tagged with ``runTag``."""
         max_bytes = int(self.options.get("maxFileBytes", DEFAULT_MAX_FILE_BYTES))
         run_tag = self.options.get("runTag") or "untagged"
         return _FeatherWriter(self.options["path"], schema, overwrite, max_bytes, run_tag)
@@ -136,11 +140,13 @@ class _FeatherReader(DataSourceReader):
         self.partition_bytes = partition_bytes
 
     def partitions(self):
+        """Groups of data files, listed once on the driver."""
         filesystem, root = _filesystem(self.folder)
         prefix = self.folder[: len(self.folder) - len(root)] if "://" in self.folder else ""
         return _pack(_data_file_infos(filesystem, root), prefix, self.partition_bytes)
 
     def read(self, partition: _FeatherFiles):
+        """Arrow batches of one group of files, cast to the requested schema."""
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -166,6 +172,7 @@ class _FeatherWriter(DataSourceArrowWriter):
         self.staging = f"{self.folder}/_staging-{self.write_id}"
 
     def write(self, iterator):
+        """Stage one task's batches as Arrow IPC files; report their paths."""
         import pyarrow as pa
         from pyspark import TaskContext
 
@@ -195,6 +202,7 @@ class _FeatherWriter(DataSourceArrowWriter):
         return _StagedFiles(staged)
 
     def commit(self, messages):
+        """Publish the staged files of successful tasks, then drop the staging folder."""
         from concurrent.futures import ThreadPoolExecutor
 
         filesystem, root = _filesystem(self.folder)
@@ -224,6 +232,7 @@ class _FeatherWriter(DataSourceArrowWriter):
         filesystem.delete_dir(staging)
 
     def abort(self, messages):
+        """Remove everything this write staged; the folder keeps its earlier content."""
         filesystem, staging = _filesystem(self.staging)
         for m in messages:
             for path in getattr(m, "files", []) or []:
