@@ -122,3 +122,45 @@ def test_monthly_trends(spark, rows):
             prev = current
     got = [tuple(r) for r in trends.monthly_trends(_spark_feed(spark, rows), products(spark, CATALOG)).collect()]
     assert got == expected
+
+
+@SETTINGS
+@given(rows=feed)
+def test_cumulative_revenue(spark, rows):
+    months = {}
+    for _, _, _, day, revenue in _lines(rows):
+        key = None if day is None else dt.date(day.year, day.month, 1)
+        months.setdefault(key, []).append(revenue)
+    expected, running = [], Decimal(0)
+    for key in sorted(months, key=lambda m: (m is not None, m or dt.date.min)):
+        known = [r for r in months[key] if r is not None]
+        current = sum(known) if known else None
+        running += current or 0
+        seen_any = any(r is not None for k in months if (k is None or (key is not None and k <= key)) for r in months[k])
+        expected.append((key, None if current is None else float(current), float(running) if seen_any else None))
+    got = [tuple(r) for r in trends.cumulative_revenue(_spark_feed(spark, rows), products(spark, CATALOG)).collect()]
+    assert got == expected
+
+
+@SETTINGS
+@given(rows=feed)
+def test_category_revenue_share(spark, rows):
+    groups = {}
+    for _, category, qty, _, revenue in _lines(rows):
+        groups.setdefault(category, []).append((qty, revenue))
+    sums = {c: sum((r for _, r in items if r is not None), Decimal(0)) for c, items in groups.items()}
+    known = {c: any(r is not None for _, r in items) for c, items in groups.items()}
+    total = sum(sums.values(), Decimal(0))
+    expected = {}
+    for category, items in groups.items():
+        revenue = float(sums[category]) if known[category] else None
+        share = None
+        if known[category] and any(known.values()) and total != 0:
+            share = _round2(float(sums[category] * 100) / float(total))
+        qtys = [q for q, _ in items if q is not None]
+        expected[category] = (revenue, share, sum(qtys) if qtys else None, len(items))
+    got = {
+        r[0]: tuple(r[1:])
+        for r in categories.category_revenue_share(_spark_feed(spark, rows), products(spark, CATALOG)).collect()
+    }
+    assert got == expected
