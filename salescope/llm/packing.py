@@ -226,7 +226,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
     shipped = spark.sparkContext.broadcast(plan)
 
     order = [F.col(c) for c in names]
-    blocks = max(1, sum(counts.values()) // 50_000)
+    blocks = max(1, sum(counts.values()) // 1000)
     marked = pieces.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
     before = (
         marked.groupBy(length, "_block")
