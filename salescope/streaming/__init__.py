@@ -1,7 +1,7 @@
 """Structured Streaming jobs over an arriving order feed."""
 
 from salescope.streaming.orders import (
-    dedupe_order_stream,
+    read_deduped,
     ingest_orders,
     latest_sums,
     maintain_sums,
@@ -16,7 +16,7 @@ from salescope.streaming.orders import (
 )
 
 __all__ = [
-    "dedupe_order_stream",
+    "read_deduped",
     "ingest_orders",
     "latest_sums",
     "maintain_sums",

@@ -5,14 +5,15 @@ files as they arrive. Every query keeps its progress in a checkpoint
 folder, so a stopped query restarts where it left off, and each sink is
 exactly-once across restarts:
 
-* ingest and dedupe write through Spark's Parquet file sink, whose commit
-  log lists exactly the files of committed micro-batches;
+* ingest writes through Spark's Parquet file sink, whose commit log lists
+  exactly the files of committed micro-batches;
+* dedupe compares each micro-batch with what earlier ones wrote for the same
+  days of arrival;
 * the live reports keep exact running sums per group in Spark's state
-  store and, after each micro-batch, write the groups that changed to a
-  Parquet table partitioned by batch id; every so many batches they also
-  write a snapshot of all groups. A replayed batch overwrites its own
-  partitions only, so nothing is double counted. The current report is
-  built from the latest snapshot plus the changes after it.
+  store and, after each micro-batch, write the groups that changed. Batches
+  are grouped into periods, each with a folder of its own that starts with a
+  snapshot of all groups. A replayed batch overwrites its own files only, so
+  nothing is double counted. The current report reads the newest period.
 
 Late lines (ordered weeks before they arrive) update the state of their
 month like any other line: month and category keys are few, so that state
@@ -38,6 +39,7 @@ from salescope.operators.sales import sales_lines
 from salescope.sources.tables import ORDER_LINES_SCHEMA
 
 BATCH_COLUMN = "_batch"
+CARRIED_OVER = -1  # the batch number of groups carried over from an earlier period
 
 
 def read_order_stream(
@@ -75,45 +77,58 @@ def ingest_orders(
     return _start(writer, trigger)
 
 
-def dedupe_order_stream(stream: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Drop re-delivered copies: copies share ``order_id`` and ``ingested_at``.
+DAY_COLUMN = "_arrival_day"
 
-    The watermark on the arrival time lets Spark forget an order id once
-    arrivals have moved ``delay`` past it, so state stays bounded; a copy
-    arriving later than that would no longer be recognised. Watermarks need
-    an instant, so the zone-less ``ingested_at`` is read as UTC wall-clock
-    time for that purpose only.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    arrival = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("ingested_at")))
-    return (
-        stream.withColumn("_arrival", arrival)
-        .withWatermark("_arrival", delay)
-        .dropDuplicates(["order_id", "_arrival"])
-        .drop("_arrival")
-    )
+
+def _write_new_lines(sink_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = batch.dropDuplicates(["order_id"]).withColumn(DAY_COLUMN, F.col("ingested_at").cast("date"))
+        days = [r[0] for r in batch.select(F.col("ingested_at").cast("date")).distinct().collect()]
+        try:
+            written = spark.read.schema(_sink_schema(batch.schema)).parquet(sink_dir)
+        except AnalysisException:
+            pass  # the first batch makes the table
+        else:
+            earlier = written.where(F.col(DAY_COLUMN).isin(days) & (F.col(BATCH_COLUMN) != F.lit(batch_id)))
+            lines = lines.join(earlier.select(DAY_COLUMN, "order_id"), [DAY_COLUMN, "order_id"], "left_anti")
+        (
+            lines.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY_COLUMN, BATCH_COLUMN)
+            .parquet(sink_dir)
+        )
+
+    return write
+
+
+def _sink_schema(lines: T.StructType) -> T.StructType:
+    return T.StructType([*lines.fields, T.StructField(DAY_COLUMN, T.DateType()), T.StructField(BATCH_COLUMN, T.LongType())])
 
 
 def start_dedupe(
-    stream: DataFrame,
-    sink_dir: str,
-    checkpoint_dir: str,
-    delay: str = "2 days",
-    trigger: dict | None = None,
+    stream: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Write one row per distinct order line to the Parquet table at ``sink_dir``."""
-    return ingest_orders(dedupe_order_stream(stream, delay), sink_dir, checkpoint_dir, trigger)
+    """Write one row per distinct order line to the Parquet table at ``sink_dir``.
 
-
-SNAPSHOT_COLUMN = "_upto"
+    Copies of a line share ``order_id`` and ``ingested_at``. The table has a folder per day
+    of arrival, so each micro-batch is compared with the days it touches and no others,
+    whatever order files arrive in. No line is ever too late, and there is no state to
+    outgrow. A replayed micro-batch replaces what it wrote before. Read the table with
+    :func:`read_deduped`.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_write_new_lines(sink_dir))
+    return _start(writer, trigger)
 
 
-def _changes_dir(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/changes"
+def read_deduped(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The order lines written by :func:`start_dedupe`, without its folder columns."""
+    return spark.read.parquet(sink_dir).drop(DAY_COLUMN, BATCH_COLUMN)
 
 
-def _snapshots_dir(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/snapshots"
+def _period_dir(table_dir: str, period: int) -> str:
+    return f"{table_dir.rstrip('/')}/period-{period:09d}"
 
 
 def _newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -122,48 +137,37 @@ def _newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> Dat
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
-    try:
-        snapshots = spark.read.parquet(_snapshots_dir(table_dir))
-    except AnalysisException:
-        return None, -1
-    upto = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    if upto is None:
-        return None, -1
-    return snapshots.where(F.col(SNAPSHOT_COLUMN) == F.lit(upto)).drop(SNAPSHOT_COLUMN), int(upto)
+def _period_sums(spark: SparkSession, table_dir: str, period: int, keys: Sequence[str]) -> DataFrame:
+    """Newest row per key from a period's snapshot and the changes after it."""
+    return _newest_per_key(spark.read.parquet(_period_dir(table_dir, period)), keys, BATCH_COLUMN)
 
 
-def _sums_as_of(
-    spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int | None = None
-) -> DataFrame:
-    """Newest row per key from the latest snapshot and the changes after it."""
-    snapshot, snap_batch = _latest_snapshot(spark, table_dir)
-    changes = spark.read.parquet(_changes_dir(table_dir)).where(F.col(BATCH_COLUMN) > F.lit(snap_batch))
-    if upto is not None:
-        changes = changes.where(F.col(BATCH_COLUMN) <= F.lit(upto))
-    if snapshot is not None:
-        changes = snapshot.withColumn(BATCH_COLUMN, F.lit(snap_batch).cast("long")).unionByName(changes)
-    return _newest_per_key(changes, keys, BATCH_COLUMN)
+def _newest_period(spark: SparkSession, table_dir: str) -> int:
+    """The last period whose snapshot is written, from one listing; the first has none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/period-*/{BATCH_COLUMN}={CARRIED_OVER}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("period-")) for f in found), default=0)
 
 
 def _write_changes(table_dir: str, keys: Sequence[str], compact_every: int):
+    """Write a micro-batch's changed groups into its period of ``compact_every`` batches.
+
+    The first batch of a period also carries over every group from the period before,
+    as a batch of its own, so no reader opens more than one period.
+    """
+
     def write(changes: DataFrame, batch_id: int) -> None:
+        period = batch_id // compact_every if compact_every else 0
+        rows = changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        if period and batch_id % compact_every == 0:
+            before = _period_sums(changes.sparkSession, table_dir, period - 1, keys)
+            rows = rows.unionByName(before.withColumn(BATCH_COLUMN, F.lit(CARRIED_OVER).cast("long")))
         (
-            changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
-            .parquet(_changes_dir(table_dir))
+            .parquet(_period_dir(table_dir, period))
         )
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            snapshot = _sums_as_of(changes.sparkSession, table_dir, keys, upto=batch_id)
-            (
-                snapshot.withColumn(SNAPSHOT_COLUMN, F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(SNAPSHOT_COLUMN)
-                .parquet(_snapshots_dir(table_dir))
-            )
 
     return write
 
@@ -181,8 +185,8 @@ def maintain_sums(
 
     ``sums`` is a streaming ``groupBy(*keys).agg(...)``; in update mode each
     micro-batch emits only the groups its lines touched. Every
-    ``compact_every`` batches the newest row of every group is written as a
-    snapshot, so readers never scan more than one snapshot plus
+    ``compact_every`` batches a new period starts with the newest row of every
+    group, so readers never open more than one snapshot plus
     ``compact_every`` batches of changes, however long the stream has run.
     """
     writer = (
@@ -195,7 +199,7 @@ def maintain_sums(
 
 def latest_sums(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of every group in a table written by :func:`maintain_sums`."""
-    return _sums_as_of(spark, table_dir, keys)
+    return _period_sums(spark, table_dir, _newest_period(spark, table_dir), keys)
 
 
 def start_monthly_trends(

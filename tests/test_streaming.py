@@ -9,9 +9,12 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from salescope import streaming
 from salescope.operators import categories, customers, quality, trends
-from salescope.sources import ORDER_LINES_SCHEMA, scan_parquet
+from salescope.sources import ORDER_LINES_SCHEMA, read_table, scan_parquet
+from salescope.streaming import orders as live
 
 D = dt.datetime
 ONCE = {"availableNow": True}
@@ -78,7 +81,25 @@ def test_dedupe_writes_each_line_once(spark, workdir, feed):
     landing, arrive, everything = feed
     sink, ckpt = os.path.join(workdir, "sink"), os.path.join(workdir, "ckpt")
     _run(spark, landing, arrive, lambda s: streaming.start_dedupe(s, sink, ckpt, trigger=ONCE))
-    assert _rows(scan_parquet(spark, sink)) == _rows(quality.dedupe_order_lines(everything))
+    assert _rows(streaming.read_deduped(spark, sink)) == _rows(quality.dedupe_order_lines(everything))
+
+
+def test_dedupe_keeps_lines_however_late_their_files_arrive(spark, workdir, data_root):
+    """Files in mixed time order, a restart between them, and a replayed batch."""
+    orders = read_table(spark, os.path.join(data_root, "sf0.001"), "order_lines")
+    landing, sink = os.path.join(workdir, "landing"), os.path.join(workdir, "sink")
+    parts = orders.withColumn("_part", F.pmod(F.xxhash64("order_id", "quantity", F.monotonically_increasing_id()), F.lit(2)))
+    for part in (0, 1):
+        parts.where(F.col("_part") == part).drop("_part").repartition(6).write.mode("append").parquet(landing)
+        stream = streaming.read_order_stream(spark, landing, max_files_per_trigger=3)
+        query = streaming.start_dedupe(stream, sink, os.path.join(workdir, "ckpt"), trigger=ONCE)
+        query.awaitTermination()
+        assert query.exception() is None
+    written = streaming.read_deduped(spark, sink)
+    assert written.columns == orders.columns
+    assert _rows(written) == _rows(orders.distinct())
+    live._write_new_lines(sink)(orders.limit(200), 0)  # another content for batch 0 replaces what it wrote
+    assert written.sparkSession.read.parquet(sink).groupBy("order_id").count().where("count > 1").isEmpty()
 
 
 def test_live_reports_equal_batch_reports(spark, workdir, feed, catalog):
@@ -96,9 +117,9 @@ def test_live_reports_equal_batch_reports(spark, workdir, feed, catalog):
             spark.createDataFrame(BATCHES[i], ORDER_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(land)
 
         _run(spark, land, arrive_here, lambda s: start(s, catalog, table, ckpt, ONCE, compact_every=2))
-        live = report(spark, table).collect()
-        assert [tuple(r) for r in live] == [tuple(r) for r in batch(everything, catalog).collect()]
-    assert os.path.isdir(os.path.join(workdir, "t0", "snapshots"))
+        current = report(spark, table).collect()
+        assert [tuple(r) for r in current] == [tuple(r) for r in batch(everything, catalog).collect()]
+    assert os.path.isdir(os.path.join(workdir, "t0", "period-000000001"))
     months = {r.month: r.current_revenue for r in streaming.monthly_trends_report(spark, os.path.join(workdir, "t0")).collect()}
     assert months[dt.date(2024, 1, 1)] == 20.0 + 2.5 + 10.0 + 40.0
 
@@ -119,13 +140,11 @@ def test_cli_ingest_and_live_report(spark, workdir, feed, catalog):
     assert cli.main(["ingest", landing, sink, os.path.join(workdir, "c1"), "--once"]) == 0
     assert _rows(scan_parquet(spark, sink)) == _rows(everything)
     assert cli.main(["live", "categories", landing, data_dir, table, os.path.join(workdir, "c2"), "--once"]) == 0
-    live = [tuple(r) for r in streaming.category_sales_report(spark, table).collect()]
-    assert live == [tuple(r) for r in categories.sales_by_category(everything, catalog).collect()]
+    current = [tuple(r) for r in streaming.category_sales_report(spark, table).collect()]
+    assert current == [tuple(r) for r in categories.sales_by_category(everything, catalog).collect()]
 
 
 def test_replayed_micro_batch_is_not_counted_twice(spark, workdir):
-    from salescope.streaming import orders as live
-
     table = os.path.join(workdir, "sums")
     write = live._write_changes(table, ["k"], compact_every=2)
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, total long")
@@ -136,7 +155,9 @@ def test_replayed_micro_batch_is_not_counted_twice(spark, workdir):
     write(second, 1)
     rows = {r.k: r.total for r in live.latest_sums(spark, table, ["k"]).collect()}
     assert rows == {"a": 5, "b": 2}
-    assert os.path.isdir(os.path.join(table, "snapshots", "_upto=1"))
-    write(spark.createDataFrame([("b", 7)], "k string, total long"), 2)
-    rows = {r.k: r.total for r in live.latest_sums(spark, table, ["k"]).collect()}
-    assert rows == {"a": 5, "b": 7}
+    for batch in range(2, 7):
+        write(spark.createDataFrame([("b", batch)], "k string, total long"), batch)
+    report = live.latest_sums(spark, table, ["k"])
+    assert {r.k: r.total for r in report.collect()} == {"a": 5, "b": 6}
+    # Only the newest of the four periods is opened, with one snapshot and one batch.
+    assert {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in report.inputFiles()} == {"period-000000003"}
