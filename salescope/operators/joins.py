@@ -1,63 +1,18 @@
 """Joining the order feed to a dimension table.
 
-A dimension is broadcast to every task only after its row count has been
-checked against a bound; above the bound the join falls back to a shuffled
-sort-merge join, where adaptive execution splits partitions made large by
-popular keys. The order feed itself is never broadcast.
+No side is marked for broadcast: Spark's size statistics ship a small dimension to
+every task, and a large one goes through a sort-merge join, where adaptive execution
+splits partitions made large by popular keys.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows, after column pruning) that is shipped to every
-# task. A pruned catalog row (id, category, price) is about 50 bytes, so the
-# bound keeps a broadcast near 50 MB.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-# Outcomes of earlier size checks, keyed by the dimension's plan and the
-# files it reads: a rewritten table has new file names and is checked again.
-_CHECKED: OrderedDict[tuple, bool] = OrderedDict()
-_CHECKED_LIMIT = 256
-
-
-def _within_rows(dim: DataFrame, max_rows: int) -> bool:
-    files = tuple(sorted(dim.inputFiles()))
-    key = (dim.semanticHash(), files, max_rows) if files else None
-    if key is not None and key in _CHECKED:
-        _CHECKED.move_to_end(key)
-        return _CHECKED[key]
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _CHECKED[key] = small
-        while len(_CHECKED) > _CHECKED_LIMIT:
-            _CHECKED.popitem(last=False)
-    return small
-
-
-def sized_for_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``dim`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops reading after ``max_rows + 1`` rows, so checking a large
-    table costs little. The outcome is remembered for the same plan over the
-    same files, so repeated reports on one catalog check it once.
-    """
-    if dim.isStreaming:
-        return dim
-    return F.broadcast(dim) if _within_rows(dim, max_rows) else dim
-
 
 def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    keep_fact_order: bool = True,
+    fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", keep_fact_order: bool = True
 ) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key``.
 
@@ -66,7 +21,7 @@ def join_dimension(
     come first in their own order, then the dimension's; otherwise ``key``
     leads, as in any join on a column name.
     """
-    joined = fact.join(sized_for_broadcast(dim, max_broadcast_rows), key, how)
+    joined = fact.join(dim, key, how)
     if not keep_fact_order:
         return joined
     dim_cols = [c for c in dim.columns if c != key]

@@ -14,18 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.money import amount_from_cents, revenue_cents
-from salescope.operators.joins import MAX_BROADCAST_ROWS, join_dimension
+from salescope.operators.joins import join_dimension
 
 
 def enrich_orders(
-    orders: DataFrame,
-    products: DataFrame,
-    cols: Sequence[str] = ("category", "price"),
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    orders: DataFrame, products: DataFrame, cols: Sequence[str] = ("category", "price")
 ) -> DataFrame:
     """Attach catalog columns ``cols`` to every order line (inner join)."""
     dim = products.select("product_id", *cols)
-    return join_dimension(orders, dim, "product_id", "inner", max_broadcast_rows)
+    return join_dimension(orders, dim, "product_id")
 
 
 def sales_lines(

@@ -1,11 +1,11 @@
 """Physical plans: pushed filters, pruned columns, top-n without a full sort,
-a size-checked catalog broadcast, and no pair-forming joins."""
+a catalog join chosen by size, and no pair-forming joins."""
 
 from __future__ import annotations
 
 import os
 
-from salescope.operators import customers, generate, joins, sales
+from salescope.operators import customers, generate, sales
 from salescope.sources import read_table
 from tests.plans import formatted_plan
 
@@ -27,27 +27,22 @@ def test_top_customers_reads_three_columns_and_keeps_n_rows(spark, data_root):
     assert "partial_sum" in plan
 
 
-def test_large_catalog_is_not_broadcast(spark, data_root):
+def test_catalog_size_decides_the_join(spark, data_root):
+    """Spark's own statistics choose, and building a report runs no job."""
     d = os.path.join(data_root, "sf0.001")
     orders, products = read_table(spark, d, "order_lines"), read_table(spark, d, "products")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("plan-only", "building a report")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = formatted_plan(sales.enrich_orders(orders, products, max_broadcast_rows=10))
-        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert "BroadcastHashJoin" in formatted_plan(sales.enrich_orders(orders, products))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
         plan = formatted_plan(sales.enrich_orders(orders, products))
-        assert "BroadcastHashJoin" in plan
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert not tracker.getJobIdsForGroup("plan-only")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
-def test_size_check_is_remembered_per_file_set(spark, data_root):
-    d = os.path.join(data_root, "sf0.001")
-    products = read_table(spark, d, "products").select("product_id", "price")
-    joins._CHECKED.clear()
-    joins.sized_for_broadcast(products)
-    joins.sized_for_broadcast(read_table(spark, d, "products").select("product_id", "price"))
-    assert len(joins._CHECKED) == 1
+        spark.sparkContext._jsc.clearJobGroup()
 
 
 def test_skewed_generator_forms_no_pairs(spark):
