@@ -177,7 +177,7 @@ class _FeatherWriter(DataSourceArrowWriter):
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        task = f"{ctx.partitionId():05d}-{ctx.attemptNumber()}" if ctx else uuid.uuid4().hex
+        task = f"{ctx.partitionId():05d}-{ctx.taskAttemptId()}" if ctx else uuid.uuid4().hex
         filesystem, staging = _filesystem(self.staging)
         filesystem.create_dir(staging, recursive=True)
         staged: list[str] = []
@@ -202,7 +202,11 @@ class _FeatherWriter(DataSourceArrowWriter):
         return _StagedFiles(staged)
 
     def commit(self, messages):
-        """Publish the staged files of successful tasks, then drop the staging folder."""
+        """Publish the staged files of successful tasks, then drop the staging folder.
+
+        If a file cannot be published, those that already were are removed again, and
+        the folder keeps its earlier content.
+        """
         from concurrent.futures import ThreadPoolExecutor
 
         filesystem, root = _filesystem(self.folder)
@@ -225,7 +229,13 @@ class _FeatherWriter(DataSourceArrowWriter):
             moves.append((src, posixpath.join(root, posixpath.basename(src))))
         # Moves on object stores are copies; run them side by side.
         with ThreadPoolExecutor(max_workers=16) as pool:
-            list(pool.map(lambda m: filesystem.move(*m), moves))
+            moving = [pool.submit(filesystem.move, *m) for m in moves]
+        if any(m.exception() for m in moving):
+            for (_, published), move in zip(moves, moving):
+                if not move.exception():
+                    filesystem.delete_file(published)
+            self.abort(messages)
+            raise next(m.exception() for m in moving if m.exception())
         for old in earlier:
             filesystem.delete_file(old)
         _, staging = _filesystem(self.staging)
