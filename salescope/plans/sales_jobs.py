@@ -43,26 +43,26 @@ def three_reports(orders: DataFrame, products: DataFrame, top_n: int = 10) -> di
 def sales_report(
     spark: SparkSession, data_dir: str, out_dir: str, top_n: int = 10
 ) -> dict[str, DataFrame]:
-    """Load orders and products, build the three reports and export the
-    monthly trends to ``<out_dir>/monthly_trends`` as one CSV file with a
-    header, replacing earlier output.
+    """Load orders and products, run the three reports and export each to
+    ``<out_dir>/<report>`` as one CSV file with a header, replacing earlier output.
 
     Raises :class:`salescope.sources.MissingTablesError` naming every absent
-    table before any work starts. Returns the three reports.
+    table before any work starts. Returns the three reports as written.
     """
     tables = load_dataset(spark, data_dir, ("order_lines", "products"))
     reports = three_reports(tables["order_lines"], tables["products"], top_n)
-    reports = {k: v.drop("_cents") for k, v in reports.items()}
-    sinks.write_n_files(reports["monthly_trends"], f"{out_dir.rstrip('/')}/monthly_trends", "csv", 1)
-    return reports
+    written = {}
+    for name, report in reports.items():
+        report, path = report.drop("_cents"), f"{out_dir.rstrip('/')}/{name}"
+        sinks.write_n_files(report, path, "csv", 1)
+        written[name] = scan_csv(spark, path, schema=report.schema)
+    return written
 
 
 def sales_report_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`sales_report` into a fresh run folder and return the
     exported trends CSV as read back."""
-    out = run_folder(spark, "sales-report")
-    reports = sales_report(spark, data_dir, out)
-    return scan_csv(spark, f"{out}/monthly_trends", schema=reports["monthly_trends"].schema)
+    return sales_report(spark, data_dir, run_folder(spark, "sales-report"))["monthly_trends"]
 
 
 def analytics_run(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

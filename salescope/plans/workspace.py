@@ -1,9 +1,8 @@
 """Where jobs put the tables they write.
 
 Jobs that write and read back take a fresh folder under the shared location
-the session names: ``spark.checkpoint.dir`` when set, else the SQL warehouse
-folder. Both name storage every executor can reach on a cluster. Each run
-gets its own uniquely named folder, so concurrent runs never collide and no
+the session names in ``spark.checkpoint.dir``, which every executor can reach
+on a cluster. Each run gets its own uniquely named folder, so concurrent runs never collide and no
 earlier output has to be removed.
 """
 
@@ -22,7 +21,6 @@ def shared_root(spark: SparkSession) -> str:
     except Exception:
         # Sessions without a local SparkContext (Spark Connect) have only confs.
         pass
-    candidates.append(spark.conf.get("spark.sql.warehouse.dir", None))
     for value in candidates:
         if value:
             return value.rstrip("/")

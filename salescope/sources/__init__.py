@@ -6,6 +6,7 @@ from salescope.sources.tables import (
     ORDER_LINES_SCHEMA,
     ORDERS_SCHEMA,
     PRODUCTS_SCHEMA,
+    MissingColumnsError,
     MissingTablesError,
     conform_schema,
     load_dataset,
@@ -33,6 +34,7 @@ __all__ = [
     "ORDER_LINES_SCHEMA",
     "ORDERS_SCHEMA",
     "PRODUCTS_SCHEMA",
+    "MissingColumnsError",
     "MissingTablesError",
     "conform_schema",
     "load_dataset",

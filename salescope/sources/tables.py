@@ -74,9 +74,7 @@ FLAT_TXNS_SCHEMA = T.StructType(
 )
 
 
-# Declared schemas of the dataset tables. Reading with them skips schema
-# inference (a footer read per table and query) and makes a file whose
-# columns drifted from the data model fail loudly.
+# Declared schemas of the dataset tables: the columns that reports may use.
 DECLARED_SCHEMAS = {
     "order_lines": ORDER_LINES_SCHEMA,
     "products": PRODUCTS_SCHEMA,
@@ -94,6 +92,14 @@ class MissingTablesError(FileNotFoundError):
         super().__init__(f"dataset {data_dir!r} lacks table(s): {', '.join(self.missing)}")
 
 
+class MissingColumnsError(ValueError):
+    """Raised once, naming every required column a table lacks."""
+
+    def __init__(self, table: str, missing: Sequence[str]):
+        self.missing = list(missing)
+        super().__init__(f"{table} lacks required column(s): {', '.join(self.missing)}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a dataset folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -108,11 +114,17 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a dataset folder, with its declared schema if it has one."""
-    schema = DECLARED_SCHEMAS.get(name)
-    path = table_path(data_dir, name)
-    return spark.read.schema(schema).parquet(path) if schema is not None else scan_parquet(spark, path)
+def read_table(spark: SparkSession, data_dir: str, name: str, needs: Iterable[str] = ()) -> DataFrame:
+    """Read one table of a dataset folder with the schema it is stored with.
+
+    A :class:`MissingColumnsError` names all columns of ``needs`` that the table lacks.
+    """
+    table = scan_parquet(spark, table_path(data_dir, name))
+    present = {c.lower() for c in table.columns}
+    missing = [c for c in needs if c.lower() not in present]
+    if missing:
+        raise MissingColumnsError(table_path(data_dir, name), missing)
+    return table
 
 
 def _try_read(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

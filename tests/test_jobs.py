@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators import profile, quality
-from salescope.plans import datasets, sales_jobs, table_io
+from salescope.plans import dataset_reports, datasets, sales_jobs, table_io
 from salescope.sources import (
     CUSTOMERS_SCHEMA,
+    MissingColumnsError,
     MissingTablesError,
     ORDER_LINES_SCHEMA,
     PRODUCTS_SCHEMA,
     read_table,
+    scan_csv,
     scan_parquet,
     write_csv,
 )
@@ -65,6 +67,26 @@ def test_csv_to_parquet(spark, odd_dir, workdir):
         assert _multiset(back) == _multiset(source)
 
 
+def test_shapes_count_columns_as_stored(spark, data_root, workdir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    names = ("shoppers", "products", "order_lines", "flat_txns")
+    for name in names:
+        table = read_table(spark, data_dir, name)
+        table.withColumn("added", F.lit(1)).write.parquet(os.path.join(workdir, f"{name}.parquet"))
+    stored = {n: len(read_table(spark, data_dir, n).columns) + 1 for n in names}
+    for job in (dataset_reports.table_shapes, table_io.load_sales_dataset):
+        shapes = {r.table_name: r.column_count for r in job(spark, workdir).collect()}
+        assert shapes == {n: stored[n] for n in shapes} and len(shapes) >= 3
+
+
+def test_a_missing_column_is_named(spark, data_root, workdir):
+    orders = read_table(spark, os.path.join(data_root, "sf0.001"), "order_lines")
+    orders.drop("customer_id", "quantity").write.parquet(os.path.join(workdir, "order_lines.parquet"))
+    for job in (dataset_reports.conform_order_schema, dataset_reports.unique_customers):
+        with pytest.raises(MissingColumnsError, match="customer_id, quantity"):
+            job(spark, workdir)
+
+
 def test_load_sales_dataset_fails_naming_all_missing(spark, workdir):
     with pytest.raises(MissingTablesError, match="shoppers, products, order_lines"):
         table_io.load_sales_dataset(spark, workdir)
@@ -90,9 +112,18 @@ def test_format_footprint(spark, data_root, workdir):
         assert r.saving_pct == round((csv.bytes - r.bytes) / csv.bytes * 100, 2)
 
 
-def test_sales_report_exports_trends(spark, data_root, workdir):
-    reports = sales_jobs.sales_report(spark, os.path.join(data_root, "sf0.001"), workdir)
-    assert set(reports) == {"top_customers", "sales_by_category", "monthly_trends"}
+def test_sales_report_writes_all_three_reports(spark, data_root, workdir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    reports = sales_jobs.sales_report(spark, data_dir, workdir)
+    expected = {
+        "top_customers": dataset_reports.top_customers_by_revenue,
+        "sales_by_category": dataset_reports.sales_by_category,
+        "monthly_trends": dataset_reports.monthly_trends,
+    }
+    assert set(reports) == set(expected)
+    for name, report in expected.items():
+        back = scan_csv(spark, os.path.join(workdir, name), schema=reports[name].schema)
+        assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report(spark, data_dir).collect()]
     files = [f for f in os.listdir(os.path.join(workdir, "monthly_trends")) if f.startswith("part-")]
     assert len(files) == 1
     with open(os.path.join(workdir, "monthly_trends", files[0]), encoding="utf-8") as handle:
