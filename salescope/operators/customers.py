@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.money import amount_from_cents, mean_from_cents
 from salescope.functions.rates import round_half_up
+from salescope.operators.reuse import reuse
 from salescope.operators.sales import sales_lines
 
 
@@ -138,24 +139,14 @@ def top_customers_named(
 ) -> DataFrame:
     """The top-customers report with ``customer_name`` from the registry.
 
-    The top n rows are computed once and brought back (at most n rows); their
-    ids then filter the registry scan (pushed into Parquet as an ``IN``
-    filter), so only the ranked customers' registry rows are read past the
-    row-group statistics and deduplicated. Registry copies of one customer
-    are identical and count once. Every ranked customer is kept; the name is
-    NULL when none matches.
+    Registry copies of one customer are identical and count once. Every ranked
+    customer is kept; the name is NULL when none matches.
     """
     top = top_customers_by_revenue(orders, products, n)
-    rows = top.collect()
-    ids = sorted({r.customer_id for r in rows if r.customer_id is not None})
-    names = (
-        customers.select("customer_id", F.col("name").alias("customer_name"))
-        .filter(F.col("customer_id").isin(ids))
-        .dropDuplicates(["customer_id"])
-    )
-    ranked = top.sparkSession.createDataFrame(rows, top.schema)
+    names = customers.select("customer_id", F.col("name").alias("customer_name"))
     return (
-        ranked.join(F.broadcast(names), "customer_id", "left")
+        top.join(names, "customer_id", "left")
+        .dropDuplicates(["customer_id"])
         .select("customer_id", "total_spend", "order_count", "avg_order_value", "customer_name")
         .orderBy(F.desc_nulls_last("total_spend"), F.asc_nulls_first("customer_id"))
     )
@@ -291,10 +282,11 @@ def repeat_purchase_rate(orders: DataFrame, products: DataFrame, customers: Data
     or more calendar months, and that share in percent.
 
     Lines are reduced to one row per (customer, month) before anything else
-    is shuffled, so a very active account costs one row per month. Guests
-    are left out; customers absent from the registry form the NULL cohort.
+    is shuffled, so a very active account costs one row per month. Only lines of
+    at least one unit are purchases: returns and guests are left out. Customers absent
+    from the registry form the NULL cohort.
     """
-    lines = sales_lines(orders, products, cols=("price",)).where(F.col("customer_id").isNotNull())
+    lines = sales_lines(orders, products, cols=("price",)).where("customer_id IS NOT NULL AND quantity > 0")
     months = lines.groupBy("customer_id").agg(
         F.count_distinct(F.trunc("order_date", "month")).alias("_months")
     )
@@ -313,6 +305,78 @@ def repeat_purchase_rate(orders: DataFrame, products: DataFrame, customers: Data
     ).orderBy(F.asc_nulls_first("cohort_month"))
 
 
+def revenue_by_country(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue, lines and buying customers per customer country, largest revenue first.
+
+    Lines are summed per customer before they meet the registry, so a very active account
+    adds one row to the join. Guests, customers absent from the registry and those
+    without a country form the NULL row.
+    """
+    sums = customer_sums(sales_lines(orders, products, cols=("price",)))
+    countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
+    grouped = sums.join(countries, "customer_id", "left").groupBy("country").agg(
+        F.sum("_cents").alias("_cents"),
+        F.sum("order_count").alias("order_count"),
+        F.count("customer_id").alias("customer_count"),
+    )
+    return grouped.orderBy(F.desc_nulls_last("_cents"), F.asc_nulls_first("country")).select(
+        "country", amount_from_cents("_cents").alias("total_revenue"), "order_count", "customer_count"
+    )
+
+
+def _scored(customers: DataFrame, measure: str, score: str, worse_is_larger: bool = False) -> DataFrame:
+    """Add ``score`` from 1 to 5: five times the share of customers that are strictly worse, plus 1.
+
+    The distinct values are sorted over all tasks. Counts per range of values say how many
+    customers lie in worse ranges, so no task has to see more than its own range.
+    """
+    order = F.desc("_value") if worse_is_larger else F.asc("_value")
+    counts = customers.groupBy(F.col(measure).alias("_value")).agg(F.count("*").alias("_n"))
+    ranges = reuse(counts.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    earlier = (Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_range").agg(F.sum("_n").alias("_in_range"))
+    totals = totals.select(
+        "_range",
+        F.coalesce(F.sum("_in_range").over(Window.orderBy("_range").rowsBetween(*earlier)), F.lit(0)).alias("_before"),
+        F.sum("_in_range").over(Window.partitionBy()).alias("_all"),
+    )
+    inside = F.sum("_n").over(Window.partitionBy("_range").orderBy(order).rowsBetween(*earlier))
+    worse = ranges.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(totals, "_range")
+    value = F.expr("CAST(1 + 5 * (_before + _inside) DIV _all AS int)").alias(score)
+    return customers.join(worse.select("_value", value), F.col(measure) == F.col("_value")).drop("_value")
+
+
+def customer_rfm_scores(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Recency, frequency and revenue of every buying customer, each scored from 1 to 5.
+
+    A purchase is a distinct order line of at least one unit with a customer, a date and a
+    known product; a missing price adds nothing. Recency counts days back from the
+    latest purchase of all.
+    """
+    usable = "customer_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0"
+    lines = sales_lines(orders.where(usable), products, cols=("price",)).dropDuplicates(["order_id"])
+    bought = reuse(
+        lines.groupBy("customer_id").agg(
+            F.max(F.col("order_date").cast("date")).alias("_last"),
+            F.count("*").alias("order_count"),
+            F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("_cents"),
+        )
+    )
+    latest = F.lit(bought.agg(F.max("_last")).first()[0]).cast("date")
+    result = bought.withColumn("recency_days", F.date_diff(latest, "_last"))
+    result = _scored(result, "recency_days", "recency_score", worse_is_larger=True)
+    result = _scored(_scored(result, "order_count", "frequency_score"), "_cents", "monetary_score")
+    return result.select(
+        "customer_id",
+        "recency_days",
+        "order_count",
+        amount_from_cents("_cents").alias("total_revenue"),
+        "recency_score",
+        "frequency_score",
+        "monetary_score",
+    )
+
+
 def customer_totals_from_sums(sums: DataFrame) -> DataFrame:
     """Report columns from per-customer ``_cents``, ``order_count``, ``_priced``."""
     return sums.select(
@@ -338,10 +402,13 @@ __all__ = [
     "customer_category_sales",
     "customer_order_summary",
     "customer_profit",
+    "customer_rfm_scores",
     "customer_revenue",
     "format_top_customers",
     "high_value_customers",
     "rank_customers",
+    "repeat_purchase_rate",
+    "revenue_by_country",
     "top_customers_by_revenue",
     "top_customers_detail",
     "top_customers_from_lines",

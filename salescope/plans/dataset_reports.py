@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import categories as cat
 from salescope.operators import customers as cust
+from salescope.operators import products as prod
 from salescope.operators import profile as prof
 from salescope.operators import quality as qual
 from salescope.operators import sales
@@ -22,11 +23,11 @@ CATEGORIES = ("Electronics", "Clothing", "Home", "Sports", "Books")
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_lines")
+    return read_table(spark, data_dir, "order_lines", needs=ORDERS_SCHEMA.names)
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "products")
+    return read_table(spark, data_dir, "products", needs=("product_id", "category", "price"))
 
 
 def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -328,3 +329,35 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and active customers per registration cohort and order month."""
     o, p = _both(spark, data_dir)
     return cust.customer_cohorts(o, p, read_table(spark, data_dir, "shoppers"))
+
+
+def redelivery_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, reported revenue with and without re-delivered copies."""
+    return qual.redelivery_revenue_effect(*_both(spark, data_dir))
+
+
+def dataset_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each table that break a data rule."""
+    o, p = _both(spark, data_dir)
+    return qual.dataset_quality_report(o, p, read_table(spark, data_dir, "shoppers"))
+
+
+def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines and buyers per customer country."""
+    o, p = _both(spark, data_dir)
+    return cust.revenue_by_country(o, p, read_table(spark, data_dir, "shoppers"))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every buying customer."""
+    return cust.customer_rfm_scores(*_both(spark, data_dir))
+
+
+def product_popularity_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of units taken by the most popular 1% and 10% of products."""
+    return prod.product_popularity_skew(*_both(spark, data_dir))
+
+
+def stock_cover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that each product's stock will last at its sales rate of the last 90 days."""
+    return prod.stock_cover_report(*_both(spark, data_dir))

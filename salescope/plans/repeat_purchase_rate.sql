@@ -2,7 +2,7 @@ WITH lines AS (
     SELECT o.customer_id, o.order_date
     FROM order_lines o
     JOIN products p ON o.product_id = p.product_id
-    WHERE o.customer_id IS NOT NULL
+    WHERE o.customer_id IS NOT NULL AND o.quantity > 0
 ),
 months AS (
     SELECT customer_id, count(DISTINCT date_trunc('month', order_date)) AS n_months
