@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.staging import stored
+from salescope.llm.staging import sifted, stored
 
 SHINGLE = 5
 SIMILARITY = 85  # per cent of the union that two linked documents share at least
@@ -231,7 +231,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     source = docs.select(docs[key].alias("node"), docs[text].alias("text"))
     node_type = source.schema["node"].dataType.simpleString()
-    members = source.join(_split(groups, sets, block), "node")
+    members = sifted(source, groups, "node").join(_split(groups, sets, block), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
