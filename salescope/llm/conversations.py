@@ -56,7 +56,8 @@ def prefix_hashes(turns: DataFrame, block: int = TURNS_PER_BLOCK) -> DataFrame:
     in_order = Window.partitionBy("conv_id", "_block").orderBy("position")
     inside = {n: F.bit_xor(s).over(in_order) for n, s in zip(HASHES, ("said_a", "said_b"))}
     rows = _running(rows, {n: F.bit_xor(s) for n, s in zip(HASHES, ("said_a", "said_b"))}, inside)
-    return rows.select("conv_id", "turn", "position", *(F.col(n).bitwiseXOR(F.col(f"{n}_before")).alias(n) for n in HASHES))
+    so_far = [F.col(n).bitwiseXOR(F.col(f"{n}_before")).alias(n) for n in HASHES]
+    return rows.select("conv_id", "turn", "position", *so_far)
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:

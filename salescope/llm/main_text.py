@@ -33,10 +33,17 @@ BLOCKS = frozenset(
     thead tr ul""".split()
 )
 CONTAINERS = frozenset("html article body center div main section table tbody td tr".split())
-# Elements that a start tag ends: a new one of these closes an open one of its group.
-CLOSES = {tag: frozenset(group.split()) for group in ("p", "li", "dt dd", "tr td th", "td th", "option") for tag in group.split()}
-CLOSES["tr"] = frozenset(("tr", "td", "th"))
-CLOSES["td"] = CLOSES["th"] = frozenset(("td", "th"))
+# The open elements that a start tag ends.
+CLOSES = {
+    "p": {"p"},
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr", "td", "th"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "option": {"option"},
+}
 ENDS_PARAGRAPH = BLOCKS - {"html", "body"}
 LIMITS = frozenset("table ul ol dl article section div body".split())
 
@@ -77,8 +84,10 @@ class Page:
 
 def _element(tag: str, attributes: str, parent: Element | None) -> Element:
     values = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
-    words = {w.lower() for name in names.split() if not re.match(r"(has|with|no|without)[-_]", name) for w in _WORDS.findall(name)}
+    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    # "has-sidebar" tells about the layout, not about the element.
+    own = [name for name in names if not re.match(r"(has|with|no|without)[-_]", name)]
+    words = {word.lower() for name in own for word in _WORDS.findall(name)}
     within = parent is not None and parent.in_article
     noise = tag in NOISE_TAGS or values.get("role", "").lower() in NOISE_ROLES or "hidden" in values
     if tag not in ("html", "body", "main", "h1"):
@@ -152,7 +161,7 @@ def parse(page: str) -> Page:
             continue
         if tag in ("html", "body") and any(e.tag == tag for e in open_elements):
             continue
-        ended = CLOSES.get(tag, frozenset()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
+        ended = CLOSES.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
         for index in range(len(open_elements) - 1, 0, -1) if ended else ():
             if open_elements[index].tag in ended:
                 close(index)
@@ -252,7 +261,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", te
                 if found is None and (own := best_container(parsed)):
                     found = text_within(parsed, own)
                 texts.append(found or "")
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(texts, pa.string())], [*names, text])
+            columns = [*(batch.column(c) for c in names), pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*names, text])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name != "_path")
     return joined.mapInArrow(extract, f"{schema}, `{text}` string")

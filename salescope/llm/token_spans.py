@@ -60,11 +60,11 @@ def count_tokens(
     before = after - sizes
     place = {"first": before, "middle": before + (sizes - 1) // 2, "last": after - 1}[rule]
     low, high = np.searchsorted(place, starts), np.searchsorted(place, ends)
-    # Beyond the start reach those placed inside that begin earlier; likewise at the end.
-    early = np.maximum(np.minimum(np.searchsorted(before, starts), high) - low, 0)
-    late = np.maximum(high - np.maximum(np.searchsorted(after, ends, side="right"), low), 0)
-    both = np.maximum(np.minimum(np.searchsorted(before, starts), high) - np.maximum(np.searchsorted(after, ends, side="right"), low), 0)
-    return np.maximum(high - low, 0), early + late - both
+    # Of the tokens placed inside, the first few may begin before the section and the
+    # last few may end after it; the rest lie within.
+    begins = np.clip(np.searchsorted(before, starts), low, high)
+    ends_late = np.clip(np.searchsorted(after, ends, side="right"), low, high)
+    return high - low, (high - low) - np.maximum(ends_late - begins, 0)
 
 
 def attribute_tokens(
@@ -78,7 +78,8 @@ def attribute_tokens(
     """The number of tokens in each section of each document.
 
     ``sections`` names a column of arrays of ``start, end`` in code points, end
-    exclusive; they may leave gaps or overlap, and are cut to the text. Without it,
+    exclusive; they may leave gaps or overlap, and are cut to the text. A null bound is 0,
+    and a section that ends before it starts is empty. Without the column,
     sections are lines with their line breaks, so that their counts add up to the
     document's. A token across a boundary counts for the section with its middle byte, or
     its ``first`` or ``last`` by ``rule``.
@@ -105,9 +106,10 @@ def attribute_tokens(
                     raw = np.frombuffer(value.encode(), np.uint8)
                     places = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))  # byte of each character
                     if sections:
-                        given = [s for s in batch.column("sections")[row].as_py() or [] if s]
-                        spans = np.array([(s["start"], s["end"]) for s in given], np.int64).reshape(-1, 2)
-                        spans = np.clip(spans, 0, len(value))
+                        given = [s or {} for s in batch.column("sections")[row].as_py() or []]
+                        bounds = [(s.get("start") or 0, s.get("end") or 0) for s in given]
+                        spans = np.clip(np.array(bounds, np.int64).reshape(-1, 2), 0, len(value))
+                        spans[:, 1] = spans.max(axis=1)
                         starts, ends = places[spans[:, 0]], places[spans[:, 1]]
                     else:
                         starts, ends = line_bounds(raw)
@@ -120,7 +122,8 @@ def attribute_tokens(
                     found.append(np.stack((np.full(len(starts), row), number, *spans.T, tokens, shared)))
                 if found:
                     rows, *values = np.concatenate(found, 1)
-                    yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), *map(pa.array, values)], names)
+                    keys = batch.column("key").take(pa.array(rows))
+                    yield pa.RecordBatch.from_arrays([keys, *map(pa.array, values)], names)
 
     counts = ", ".join(f"{name} bigint" for name in names[1:])
     return source.mapInArrow(count, f"key {key_type}, {counts}").withColumnRenamed("key", key)

@@ -53,6 +53,13 @@ def test_random_sections(table):
             assert [got[i, s] for s in range(4)] == walk(text, parts, rule)
 
 
+def test_odd_sections(table):
+    parts = [(3, 1), None, (None, 2), (1, None), (0, 99)]
+    frame = table([(1, "a b c", parts), (2, "a", None)], "doc_id bigint, text string, parts array<struct<start: int, end: int>>")
+    got = sorted((r.section, r.start, r.end, r.n_tokens) for r in attribute_tokens(frame, "parts").collect())
+    assert got == [(0, 3, 3, 0), (1, 0, 0, 0), (2, 0, 2, 2), (3, 1, 1, 0), (4, 0, 5, 3)]
+
+
 def test_odd_rows(table):
     rows = [(None, "a b", 1), (1, "a b", 1), (1, "a b", 1)]
     got = attribute_tokens(table(rows, "doc_id bigint, text string, section int")).collect()
