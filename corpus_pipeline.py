@@ -18,9 +18,15 @@ from salescope.llm.quality import judge_by_own_languages
 from salescope.llm.staging import new_folder, stored
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` less those whose ``doc_id`` is in ``rejected``; a null id matches null."""
+    ids = stored(rejected.select(F.col("doc_id").alias("_rejected")), "rejected")
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are long enough, not repetitive, and look like their language."""
-    return judge_by_own_languages(docs).where("kept").select(docs.columns)
+    return without(docs, judge_by_own_languages(docs).where("NOT kept"))
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,15 +38,13 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    copies = stored(group_near_duplicates(docs).where("NOT kept").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, group_near_duplicates(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     found = find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    hit = stored(found.where(F.size("runs") > 0).select("doc_id"), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where(F.size("runs") > 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

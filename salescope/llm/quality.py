@@ -6,7 +6,8 @@ language's own histograms, measured over all documents, is near 0 for prose and
 for tables, symbol noise, shouting or another language. Plain counts reject texts that
 are too short or repeat themselves.
 
-Everything is a DataFrame expression over one row, so no text is shuffled.
+All counts are DataFrame expressions over one row. They are taken in one pass over the
+texts and stored without them, so no text is shuffled or read twice.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ COMMON_WORDS = {
     "de": "der die und in den von zu das des mit sich für auf ist im ein nicht dem eine als".split(),
     "es": "de la que el en y los del se las un por no con una su es para al lo".split(),
 }
-CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"\s", r"""[.,;:!?'"()-]""")
+# Each class counts what those before it leave; what is left at the end is a class as well.
+CHARACTER_CLASSES = (r"\p{Ll}", r"\s", r"\p{Lu}", r"""[.,;:!?'"()-]""", r"\p{Nd}")
 
 MIN_WORDS = 50
 # A distance may be at most this, plus so much over the root of the number of words:
@@ -35,16 +37,43 @@ WORD_LIMIT, WORD_SLACK = 0.15, 2.0
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
+MEASURES = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "class_distance",
+    "word_distance",
+    "base_failed",
+    "kept",
+)
+_HISTOGRAMS = ("class_counts", "common_counts")
+
 
-def _count(text: Column, pattern: str) -> Column:
-    """Characters of ``text`` that match ``pattern``."""
+def _removed(text: str, pattern: str) -> Column:
+    """Characters of column ``text`` that match ``pattern``."""
     return (F.length(text) - F.length(F.regexp_replace(text, f"(?:{pattern})+", ""))).cast("bigint")
 
 
-def _class_counts(text: Column) -> Column:
-    counts = F.array(*(_count(text, c) for c in CHARACTER_CLASSES))
-    rest = F.length(text) - F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return F.concat(counts, F.array(rest.cast("bigint")))
+def _with_class_counts(rows: DataFrame) -> DataFrame:
+    """Add ``class_counts``, ``word_chars`` and ``n_symbols`` of ``_text``.
+
+    Most characters are lower-case letters, so all other counts are taken on what is left
+    without them.
+    """
+    steps = ["_text", *(f"_left{i}" for i in range(len(CHARACTER_CLASSES)))]
+    for before, after, pattern in zip(steps, steps[1:], CHARACTER_CLASSES):
+        rows = rows.withColumn(after, F.regexp_replace(before, f"(?:{pattern})+", ""))
+    lengths = [F.length(step).cast("bigint") for step in steps]
+    counts = [before - after for before, after in zip(lengths, lengths[1:])]
+    return rows.withColumns(
+        {
+            "class_counts": F.array(*counts, lengths[-1]),
+            "word_chars": lengths[0] - _removed("_left0", r"[\x20\x09-\x0D]"),
+            "n_symbols": _removed("_left0", r"[#*$%&|<>]"),
+        }
+    ).drop(*steps[1:])
 
 
 def _common_words(lang: Column, common: Mapping[str, Sequence[str]]) -> Column:
@@ -55,16 +84,68 @@ def _common_words(lang: Column, common: Mapping[str, Sequence[str]]) -> Column:
     return lists
 
 
-def _histograms(docs: DataFrame, text: str, lang: str, common: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add ``_classes`` and ``_common``, counts whose last entry is everything else."""
-    plain = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumns(
-        {"_classes": _class_counts(plain), "_list": _common_words(F.col(lang), common)}
-    ).withColumn("_terms", F.split(F.lower(plain), r"\P{L}+"))
-    found = found.withColumn("_listed", F.filter("_terms", lambda w: F.array_contains("_list", w)))
-    counts = F.transform("_list", lambda w: F.size(F.filter("_listed", lambda x: x == w)).cast("bigint"))
+def _with_common_counts(rows: DataFrame, lang: str, common: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add ``common_counts`` of ``_text``: each common word of the language, then all other words."""
+    rows = rows.withColumns(
+        {"_list": _common_words(F.col(lang), common), "_terms": F.split(F.lower("_text"), r"\P{L}+")}
+    )
+    # Common words are short; the length is a quicker test than the list.
+    longest = max((len(w) for words in common.values() for w in words), default=0)
+    listed = F.filter("_terms", lambda w: (F.octet_length(w) <= 2 * longest) & F.array_contains("_list", w))
+    rows = rows.withColumn("_listed", listed)
+    counts = F.transform("_list", lambda w: (F.size("_listed") - F.size(F.array_remove("_listed", w))).cast("bigint"))
     rest = (F.size("_terms") - F.size("_listed")).cast("bigint")
-    return found.withColumn("_common", F.concat(counts, F.array(rest))).drop("_list", "_terms", "_listed")
+    return rows.withColumn("common_counts", F.concat(counts, F.array(rest))).drop("_list", "_terms", "_listed")
+
+
+def _with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: the ``_words`` in 3-word windows that occur twice or more."""
+    starts = F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0)))
+    windows = F.transform(starts, lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
+    rows = rows.withColumn("_windows", windows)
+    placed = F.transform("_windows", lambda w, i: F.struct(w.alias("window"), i.alias("at")))
+    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
+    rows = rows.withColumn("_sorted", F.when(repeats, F.sort_array(placed)))
+
+    def same(x: Column, i: Column) -> Column:
+        return F.coalesce(F.get("_sorted", i)["window"] == x["window"], F.lit(False))
+
+    twice = F.filter("_sorted", lambda x, i: same(x, i + 1) | same(x, i - 1))
+    places = F.sort_array(F.transform(twice, lambda x: x["at"]))
+    covered = F.aggregate(
+        places,
+        F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
+        lambda seen, at: F.struct(
+            (at + 3).alias("end"), (seen["words"] + at + 3 - F.greatest(at, seen["end"])).alias("words")
+        ),
+    )
+    return rows.withColumn("n_repeat_words", F.coalesce(covered["words"], F.lit(0)).cast("bigint")).drop(
+        "_windows", "_sorted"
+    )
+
+
+def measured(
+    docs: DataFrame, text: str = "text", lang: str = "lang", common: Mapping[str, Sequence[str]] = COMMON_WORDS
+) -> DataFrame:
+    """Replace ``text`` by its counts and histograms, one row for each row of ``docs``.
+
+    Words are runs of characters other than ASCII white space. A null text counts as
+    empty. Columns named like a measure are replaced; all others stay.
+    """
+    rows = docs.drop(*MEASURES, *_HISTOGRAMS).withColumn("_text", F.coalesce(text, F.lit(""))).drop(text)
+    names = [c for c in rows.columns if c != "_text"]
+    rows = _with_common_counts(_with_class_counts(rows), lang, common)
+    lines = F.filter(F.split("_text", "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    rows = rows.withColumns({"_words": F.array_remove(F.split("_text", _SPACE, -1), ""), "_lines": lines})
+    return _with_repeated_words(rows).select(
+        *names,
+        F.size("_words").cast("bigint").alias("n_words"),
+        "word_chars",
+        "n_symbols",
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
+        "n_repeat_words",
+        *_HISTOGRAMS,
+    )
 
 
 def _shares(counts: Column) -> Column:
@@ -83,17 +164,17 @@ def js_distance(p: Column, q: Column) -> Column:
 
 
 def language_references(
-    docs: DataFrame, text: str = "text", lang: str = "lang", common: Mapping[str, Sequence[str]] = COMMON_WORDS
+    rows: DataFrame, lang: str = "lang", common: Mapping[str, Sequence[str]] = COMMON_WORDS
 ) -> DataFrame:
-    """What documents of each language look like: one row of ``lang, classes, words``.
+    """What the ``measured`` documents of each language look like: ``lang, classes, words``.
 
     Class shares are medians, which the noise that is to be found does not move;
     word shares are means. All documents of at least ``MIN_WORDS`` words count.
     """
-    long = docs.where(F.size(F.split(text, _SPACE)) >= MIN_WORDS)
-    found = _histograms(long.select(F.col(text), F.col(lang)), text, lang, common)
-    found = found.select(
-        F.col(lang).alias("lang"), _shares(F.col("_classes")).alias("c"), _shares(F.col("_common")).alias("w")
+    found = rows.where(F.col("n_words") >= MIN_WORDS).select(
+        F.col(lang).alias("lang"),
+        _shares(F.col("class_counts")).alias("c"),
+        _shares(F.col("common_counts")).alias("w"),
     )
     classes = [F.percentile_approx(F.col("c")[i], 0.5, 1000) for i in range(len(CHARACTER_CLASSES) + 1)]
     words = [F.avg(F.get("w", F.lit(i))) for i in range(1 + max(map(len, common.values())))]
@@ -103,98 +184,40 @@ def language_references(
     )
 
 
-def _repeated_words(docs: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``: the ``_words`` in 3-word windows that occur twice or more."""
-    windows = F.transform(
-        F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
-        lambda w, i: F.struct(
-            F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("window"), i.alias("at")
-        ),
-    )
-    found = docs.withColumn("_windows", windows)
-    repeats = F.size(F.array_distinct("_windows.window")) < F.size("_windows")
-    found = found.withColumn("_sorted", F.when(repeats, F.sort_array("_windows")))
-    same = lambda x, i: F.get("_sorted", i)["window"] == x["window"]
-    twice = F.filter("_sorted", lambda x, i: F.coalesce(same(x, i + 1), F.lit(False)) | F.coalesce((i > 0) & same(x, i - 1), F.lit(False)))
-    places = F.sort_array(F.transform(twice, lambda x: x["at"]))
-    covered = F.aggregate(
-        places,
-        F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
-        lambda seen, at: F.struct(
-            (at + 3).alias("end"), (seen["words"] + at + 3 - F.greatest(at, seen["end"])).alias("words")
-        ),
-    )
-    return found.withColumn("n_repeat_words", F.coalesce(covered["words"], F.lit(0)).cast("bigint")).drop(
-        "_windows", "_sorted"
-    )
+def judge(rows: DataFrame, references: DataFrame, lang: str = "lang") -> DataFrame:
+    """Turn the histograms of ``measured`` rows into distances and the verdict ``kept``.
 
-
-MEASURES = (
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_dup_lines",
-    "n_repeat_words",
-    "class_distance",
-    "word_distance",
-    "base_failed",
-    "kept",
-)
-
-
-def judge(
-    docs: DataFrame,
-    references: DataFrame,
-    text: str = "text",
-    lang: str = "lang",
-    common: Mapping[str, Sequence[str]] = COMMON_WORDS,
-) -> DataFrame:
-    """Add the measures and the verdict ``kept`` to each row of ``docs``.
-
-    Words are runs of characters other than ASCII white space. ``base_failed`` rows
-    have under 50 words, or more than half of their words in 3-word windows that
-    occur twice. Others are kept unless a distance exceeds its limit. A distance is
-    null, and judges nothing, for a text without letters or a language without
-    reference or word list. A null text counts as empty. Columns named like a measure are
-    replaced; all rows and other columns stay.
+    ``base_failed`` rows have under 50 words, or more than half of their words in 3-word
+    windows that occur twice. Others are kept unless a distance exceeds its limit. A
+    distance is null, and judges nothing, for a language without reference or word list.
     """
-    rows = docs.drop(*MEASURES)
-    names = rows.columns
-    plain = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(plain, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    rows = _histograms(rows, text, lang, common).withColumns(
-        {"_words": F.filter(F.split(plain, _SPACE, -1), lambda w: w != ""), "_lines": lines}
-    )
-    rows = _repeated_words(rows)
     references = references.select(
-        F.col("lang").alias("_lang"), F.col("classes").alias("_classes_of"), F.col("words").alias("_words_of")
+        F.col("lang").alias("_lang"), F.col("classes").alias("_classes"), F.col("words").alias("_common")
     )
-    rows = rows.join(references, F.col(lang) == F.col("_lang"), "left")
-    n_words = F.size("_words").cast("bigint")
-    measured = rows.select(
+    names = [c for c in rows.columns if c not in _HISTOGRAMS]
+    compared = rows.join(references, F.col(lang) == F.col("_lang"), "left").select(
         *names,
-        n_words.alias("n_words"),
-        F.length(F.regexp_replace(plain, _SPACE, "")).cast("bigint").alias("word_chars"),
-        _count(plain, r"[#*$%&|<>]").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-        "n_repeat_words",
-        js_distance(_shares(F.col("_classes")), F.col("_classes_of")).alias("class_distance"),
-        js_distance(_shares(F.col("_common")), F.col("_words_of")).alias("word_distance"),
+        js_distance(_shares(F.col("class_counts")), F.col("_classes")).alias("class_distance"),
+        js_distance(_shares(F.col("common_counts")), F.col("_common")).alias("word_distance"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     root = F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
     unlike = F.coalesce(F.col("class_distance") > CLASS_LIMIT + CLASS_SLACK / root, F.lit(False)) | F.coalesce(
         F.col("word_distance") > WORD_LIMIT + WORD_SLACK / root, F.lit(False)
     )
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~unlike)
+    return compared.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~unlike)
 
 
 def judge_by_own_languages(docs: DataFrame) -> DataFrame:
-    """``judge`` against references measured on ``docs`` themselves."""
-    return judge(docs, stored(language_references(docs), "languages"))
+    """The measures and verdict of each document, against references measured on ``docs`` themselves.
+
+    Returns all columns of ``docs`` but the text, and ``MEASURES``.
+    """
+    rows = stored(measured(docs), "measures")
+    return judge(rows, stored(language_references(rows), "languages"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures and verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return judge_by_own_languages(docs).select("doc_id", *MEASURES)
+    return judge_by_own_languages(docs.select("doc_id", "text", "lang")).select("doc_id", *MEASURES)

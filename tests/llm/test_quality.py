@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from salescope.llm.quality import COMMON_WORDS, MEASURES, judge, judge_by_own_languages, language_references
+from salescope.llm.quality import COMMON_WORDS, MEASURES, judge, judge_by_own_languages, language_references, measured
 
 SCHEMA = "doc_id bigint, text string, lang string"
 
@@ -63,9 +63,9 @@ def test_noise_goes_and_prose_stays(table):
 def test_odd_rows(table):
     text = prose(random.Random(3), "en", 100)
     rows = [(None, None, None, "x"), (1, text, None, "x"), (1, text, None, "x"), (2, text, "xx", "x"), (3, "1 " * 60, "en", "x")]
-    docs = table(rows, SCHEMA + ", kept string")
+    docs = measured(table(rows, SCHEMA + ", kept string"))
     got = judge(docs, language_references(docs.where("lang = 'none'")))
-    assert got.columns == ["doc_id", "text", "lang", *MEASURES]
+    assert got.columns == ["doc_id", "lang", *MEASURES]
     assert sorted((str(r.doc_id), r.kept) for r in got.collect()) == [
         ("1", True),
         ("1", True),
@@ -79,7 +79,7 @@ def test_odd_rows(table):
 def test_reference_shares_sum_to_one(table):
     rng = random.Random(4)
     docs = table([(i, prose(rng, "fr", 100), "fr") for i in range(20)], SCHEMA)
-    reference = language_references(docs).first()
+    reference = language_references(measured(docs)).first()
     assert sum(reference.classes) == pytest.approx(1)
     assert sum(reference.words) == pytest.approx(1)
     assert len(reference.words) == len(COMMON_WORDS["fr"]) + 1
