@@ -116,7 +116,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     named = stored(named, "runs")
     name = ["length", "head", "tail"]
     keeper = named.groupBy(*name).agg(F.min(F.struct("doc", "first")).alias("keeper"), F.count("*").alias("copies"))
-    later = named.join(keeper.where("copies > 1"), name).where(F.struct("doc", "first") != F.col("keeper"))
+    # Stored, it meets the runs in a join that Spark can split where one run has many copies.
+    keeper = stored(keeper.where("copies > 1"), "keepers")
+    later = named.join(keeper, name).where(F.struct("doc", "first") != F.col("keeper"))
     gone = later.select("doc", F.explode(F.expr("sequence(first, first + length - 1)")).alias("n")).distinct()
     return gone.join(rows.select("doc", "n", "at"), ["doc", "n"]).groupBy("doc").agg(
         F.sort_array(F.collect_set("at")).alias("lines")
