@@ -9,7 +9,8 @@ sets decide.
 
 Work on a group of copies is split three ways. Equal sets are one node of the graph.
 Candidates meet through one hub per band value, not in pairs. Full sets are compared
-in blocks of at most ``BLOCK`` documents.
+in blocks of about ``BLOCK`` documents at most; where more share a band, those that
+the first links leave apart are compared with all others of the band.
 """
 
 from __future__ import annotations
@@ -172,41 +173,63 @@ def linked(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
     return root
 
 
-def _split(groups: DataFrame, sets: DataFrame, block: int) -> DataFrame:
-    """Blocks of at most ``block`` documents in which the members of ``groups`` are compared.
+def _split(groups: DataFrame, sets: DataFrame, block: int) -> tuple[DataFrame, DataFrame | None]:
+    """Blocks of about ``block`` documents at most in which the members of ``groups`` are compared.
 
     A group that is small enough is one block. Documents of a larger one meet in a
-    block for each of their bands, so similar ones share several blocks. Bands that
-    still gather too many are joined with the next bands, 2, 4 and so on. Documents
-    equal in all bands are dealt into blocks that all hold the least of them.
+    block for each of their bands. A band that gathers too many is crowded: its
+    documents are dealt into blocks, and the one that shares most crowded bands with
+    others, such as the original of many edited copies, is in all of them.
+
+    Returns ``node, block`` and the ``node, band`` of crowded bands, if there are any.
     """
     sizes = groups.groupBy("component").count()
     small = sizes.where(F.col("count") <= block).drop("count")
     blocks = groups.join(small, "component").select("node", F.xxhash64("component").alias("block"))
     large = stored(groups.join(sizes.where(F.col("count") > block).drop("count"), "component"), "large-groups")
     if large.isEmpty():
-        return blocks
-    large = stored(large.join(sets, large.node == sets.rep).select("node", "component", "bands"), "large-groups")
-    starts = large.select("node", "component", "bands", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("at"))
-    width = 1
-    while True:
-        taken = F.slice(F.concat("bands", "bands"), F.col("at") + 1, width)
-        keyed = starts.withColumn("block", F.xxhash64("component", "at", taken))
-        sizes = keyed.groupBy("block").agg(F.count("*").alias("count"), F.min("node").alias("hub"))
-        keyed = stored(keyed.join(sizes.where("count > 1"), "block"), "blocks")
-        blocks = blocks.union(keyed.where(F.col("count") <= block).select("node", "block"))
-        starts = keyed.where(F.col("count") > block).select("node", "component", "bands", "at", "hub", "count")
-        if starts.isEmpty():
-            return blocks
-        if width >= BANDS:
-            parts = F.ceil(F.col("count") * 2 / block)
-            dealt = starts.where("at = 0").select(
-                "node", "hub", F.xxhash64("hub", F.pmod(F.xxhash64("node"), parts)).alias("block")
-            )
-            hubs = dealt.select(F.col("hub").alias("node"), "block").distinct()
-            return blocks.union(dealt.select("node", "block").union(hubs).distinct())
-        starts = starts.drop("hub", "count")
-        width = min(2 * width, BANDS)
+        return blocks, None
+    banded = large.join(sets, large.node == sets.rep).select("node", F.explode("bands").alias("band"))
+    banded = stored(banded, "large-groups")
+    sizes = banded.groupBy("band").count().where("count > 1")
+    banded = stored(banded.join(sizes, "band"), "blocks")
+    blocks = blocks.union(banded.where(F.col("count") <= block).select("node", "band"))
+    crowded = banded.where(F.col("count") > block)
+    if crowded.isEmpty():
+        return blocks, None
+    met = crowded.groupBy("node").agg(F.sum("count").alias("met"))
+    hubs = crowded.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    part = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("count") * 2 / block))
+    dealt = crowded.select("node", "band", F.xxhash64("band", part).alias("block"))
+    hubs = dealt.select("band", "block").distinct().join(hubs, "band").select("hub", "block")
+    return blocks.union(dealt.select("node", "block").union(hubs).distinct()), crowded.select("node", "band")
+
+
+def _still_apart(crowded: DataFrame, links: DataFrame, block: int) -> DataFrame:
+    """Blocks in which any two documents of a crowded band meet that ``links`` do not join.
+
+    In each band, the documents outside its largest component are dealt into parts, and
+    so are those inside. Each part from outside meets every other part in a block of
+    its own. Bands whose documents are all joined need no block.
+    """
+    known = crowded.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = stored(known, "crowded")
+    sizes = known.groupBy("band", "component").count()
+    largest = F.max(F.struct("count", "component"))
+    bands = sizes.groupBy("band").agg(largest.alias("largest"), (F.sum("count") - largest["count"]).alias("others"))
+    bands = bands.where("others > 0").select(
+        "band",
+        F.col("largest.component").alias("inside"),
+        F.ceil(F.col("others") * 2 / block).alias("outer"),
+        F.ceil(F.col("largest.count") * 2 / block).alias("inner"),
+    )
+    hashed, outside = F.xxhash64("node", "band"), F.col("component") != F.col("inside")
+    part = F.when(outside, F.pmod(hashed, "outer")).otherwise(F.col("outer") + F.pmod(hashed, "inner"))
+    last = F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1
+    dealt = known.join(bands, "band").select("node", "band", part.alias("part"), last.alias("last"))
+    met = dealt.select("node", "band", "part", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")).alias("other"))
+    pair = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
+    return met.where("part != other").select("node", pair.alias("block"))
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", block: int = BLOCK) -> DataFrame:
@@ -231,14 +254,22 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     source = docs.select(docs[key].alias("node"), docs[text].alias("text"))
     node_type = source.schema["node"].dataType.simpleString()
-    members = sifted(source, groups, "node").join(_split(groups, sets, block), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
         root = linked([shingle_set(t.as_py()) for t in table.column("text")])
         return pa.table({"a": table.column("node"), "b": table.column("node").take(pa.array(root))})
 
-    links = components(members.groupBy("block").applyInArrow(compare, f"a {node_type}, b {node_type}"))
+    def compared(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
+        members = sifted(source, nodes, "node").join(blocks, "node")
+        return members.groupBy("block").applyInArrow(compare, f"a {node_type}, b {node_type}")
+
+    blocks, crowded = _split(groups, sets, block)
+    links = components(compared(groups, blocks))
+    if crowded is not None:
+        apart = stored(_still_apart(crowded, links, block), "blocks")
+        if not apart.isEmpty():
+            links = components(links.toDF("a", "b").union(compared(apart, apart)))
     of_set = sets.join(links, sets.rep == links.node, "left").select(
         "set_id", F.coalesce("component", "rep").alias("component_id")
     )

@@ -61,6 +61,39 @@ def test_groups_equal_all_pairs(table):
     assert sum(g != e for g, e in zip(got, expected)) <= 2
 
 
+def test_edited_copies_that_only_the_original_links(table):
+    """Each copy is 88 % like the original and 78 % like the others; one band holds many blocks of them."""
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(400)]
+    texts = [" ".join(original)]
+    for copy in range(400):
+        text = list(original)
+        for at in rng.sample(range(5, 395, 6), 5):
+            text[at] = f"x{copy}-{at}"
+        texts.append(" ".join(text))
+    rng.shuffle(texts)
+    docs = list(enumerate(texts))
+    expected = brute_force(docs)
+    assert {component for _, _, component, _ in expected} == {0}
+    assert rows(group_near_duplicates(table(docs), block=40)) == expected
+
+
+def test_copies_without_their_original_stay_apart(table):
+    """Some documents of a crowded band are linked with nothing, others through few copies."""
+    rng = random.Random(9)
+    original = [f"w{i}" for i in range(400)]
+    texts = []
+    for copy in range(150):
+        text = list(original)
+        for at in rng.sample(range(5, 395, 6), 4):
+            text[at] = f"x{copy}-{at}"
+        texts.append(" ".join(text))
+    docs = list(enumerate(texts))
+    expected = brute_force(docs)
+    assert len({component for _, _, component, _ in expected}) > 10
+    assert rows(group_near_duplicates(table(docs), block=20)) == expected
+
+
 def test_odd_rows(table):
     long = "a b c d e f g " * 20_000
     docs = [(1, long), (2, long), (2, long), (3, None), (None, "a b c d e f"), (4, "a b c d e f")]
