@@ -17,6 +17,8 @@ from salescope.llm.packing import pack_documents
 from salescope.llm.quality import judge_by_own_languages
 from salescope.llm.staging import new_folder, stored
 
+NEAR_COPY = 80  # per cent of their word shingles that near copies share at least
+
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` less those whose ``doc_id`` is in ``rejected``; a null id matches null."""
@@ -38,7 +40,7 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return without(docs, group_near_duplicates(docs).where("NOT kept"))
+    return without(docs, group_near_duplicates(docs, similarity=NEAR_COPY).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ the first links leave apart are compared with all others of the band.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,8 @@ from salescope.llm.staging import sifted, stored
 
 SHINGLE = 5
 SIMILARITY = 85  # per cent of the union that two linked documents share at least
-BANDS, ROWS = 24, 6  # at 85 % similarity a pair shares no band with probability 1e-5
+ROWS = 6  # bins in a band
+MISSED = 1.2e-5  # the most pairs, of those just similar enough, that may share no band
 BLOCK = 2000
 BATCH = 500
 
@@ -35,6 +37,11 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def bands_for(similarity: int) -> int:
+    """How many bands a sketch needs to find pairs of that similarity: 24 for 85 %, 38 for 80 %."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((similarity / 100) ** ROWS)))
+
+
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each value."""
     x = values + np.uint64((seed * 0xD1B54A32D192ED03 + 0x2545F4914F6CDD1D) % 2**64)
@@ -83,11 +90,12 @@ def sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     return bins
 
 
-def signed(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def signed(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """``key``, ``n_shingles``, ``set_id`` (equal for equal sets) and ``bands`` of each text.
 
     ``set_id`` is null for rows without a key or words.
     """
+    n_bands = bands_for(similarity)
     source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     key_type = source.schema["key"].dataType.simpleString()
 
@@ -98,15 +106,15 @@ def signed(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
             for first in range(0, batch.num_rows, BATCH):
                 part = batch.slice(first, BATCH)
                 sets = [shingle_set(value.as_py()) for value in part.column("text")]
-                bins = sketches(sets, BANDS * ROWS).reshape(len(sets), BANDS, ROWS)
-                bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bins.shape[:2])
+                bins = sketches(sets, n_bands * ROWS).reshape(len(sets), n_bands, ROWS)
+                bands = np.broadcast_to(np.arange(1, n_bands + 1, dtype=np.uint64), bins.shape[:2])
                 for row in range(ROWS):
                     bands = mixed(bands * _FACTOR + bins[:, :, row])
                 ids = [
                     xxh3_128_digest(s.tobytes()) if len(s) and k.is_valid else None
                     for s, k in zip(sets, part.column("key"))
                 ]
-                offsets = pa.array(np.arange(0, BANDS * len(sets) + 1, BANDS), pa.int32())
+                offsets = pa.array(np.arange(0, n_bands * len(sets) + 1, n_bands), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("key"),
@@ -232,17 +240,20 @@ def _still_apart(crowded: DataFrame, links: DataFrame, block: int) -> DataFrame:
     return met.where("part != other").select("node", pair.alias("block"))
 
 
-def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", block: int = BLOCK) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", block: int = BLOCK, similarity: int = SIMILARITY
+) -> DataFrame:
     """The group of near copies that each document belongs to.
 
-    Documents are linked when their sets share at least 85 % of their union; links
-    are confirmed on the full sets. Returns one row for each row of ``docs``:
+    Documents are linked when their sets share at least ``similarity`` per cent of
+    their union; links are confirmed on the full sets. Returns one row for each row of
+    ``docs``:
     ``key``, ``n_shingles``, ``component_id`` (the least key that links lead to, its
     own included) and ``kept`` (true for that document). Rows with a null or empty
     text are linked with nothing and kept. So are rows without a key, whose
     ``component_id`` is null. Rows with the same key count as one document.
     """
-    rows = stored(signed(docs, key, text), "signed")
+    rows = stored(signed(docs, key, text, similarity), "signed")
     some = rows.where("set_id IS NOT NULL")
     sets = stored(some.groupBy("set_id").agg(F.min("key").alias("rep"), F.first("bands").alias("bands")), "sets")
 
@@ -257,7 +268,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
-        root = linked([shingle_set(t.as_py()) for t in table.column("text")])
+        root = linked([shingle_set(t.as_py()) for t in table.column("text")], similarity)
         return pa.table({"a": table.column("node"), "b": table.column("node").take(pa.array(root))})
 
     def compared(nodes: DataFrame, blocks: DataFrame) -> DataFrame:

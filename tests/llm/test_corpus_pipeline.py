@@ -48,3 +48,13 @@ def test_each_stage_decides_on_what_is_left(spark, workdir):
     assert set(copies) - set(benchmark) == {105}
     packed = corpus_pipeline.run(spark, workdir)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(benchmark)
+
+
+def test_near_copies_from_80_per_cent_on_go(spark):
+    words = [f"w{i}" for i in range(400)]
+    edited = lambda n: " ".join(f"x{n}-{i}" if i % 40 == 20 and i < 40 * n else w for i, w in enumerate(words))
+    # 8 edits leave 82 % of the shingles in common, 10 leave 78 %.
+    for edits, kept in ((8, [1]), (10, [1, 2])):
+        docs = spark.createDataFrame([(1, " ".join(words)), (2, edited(edits))], "doc_id long, text string")
+        got = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+        assert sorted(r.doc_id for r in got.collect()) == kept
