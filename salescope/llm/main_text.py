@@ -2,7 +2,7 @@
 
 Pages of one host share a layout. Each page names the containers that hold most of its
 text, as paths of tags and classes with numbers blanked out. The pages of a host vote,
-and the text is then taken from the winning path, which also works on pages where
+and the text is then taken from the article around the winning path, which also works on pages where
 a short article would lose to a long sidebar. Pages without that path keep their own
 best container.
 """
@@ -73,6 +73,7 @@ class Element:
     noise: bool
     bonus: float = 1.0
     in_article: bool = False
+    main: bool = False  # whether it is itself an article or the main part of the page
 
 
 @dataclass
@@ -105,6 +106,7 @@ def _element(tag: str, attributes: str, parent: Element | None) -> Element:
         noise or parent is not None and parent.noise,
         1.5 if main or tag != "body" and words & ARTICLE_WORDS else 1.0,
         in_article=within or main,
+        main=main,
     )
 
 
@@ -207,10 +209,29 @@ def best_container(page: Page) -> str | None:
 
 
 def text_within(page: Page, path: str) -> str | None:
-    """The blocks within elements of ``path``, one a line; null if there are none."""
-    lines = [
-        text for element, text, _ in page.blocks if element.path == path or element.path.startswith(path + ">")
-    ]
+    """The blocks of the articles at ``path``, one a line; null if there are none.
+
+    The article is the nearest article or main element around the element of that path,
+    because title, lead and further sections often stand beside the container of most of
+    the text. Without one, it is the element itself.
+    """
+    articles = set()
+    for element, _, _ in page.blocks:
+        holder: Element | None = element
+        while holder is not None and holder.path != path:
+            holder = holder.parent
+        if holder is not None:
+            around: Element | None = holder
+            while around is not None and not around.main:
+                around = around.parent
+            articles.add(around or holder)
+    lines = []
+    for element, text, _ in page.blocks if articles else ():
+        holder = element
+        while holder is not None and holder not in articles:
+            holder = holder.parent
+        if holder is not None:
+            lines.append(text)
     return "\n".join(lines) if lines else None
 
 

@@ -34,6 +34,16 @@ def test_layouts(before, after):
     assert article(page).split("\n") == expected
 
 
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<main>", "</main>"), ("<div role=main>", "</div>")])
+def test_title_lead_and_sections_beside_the_container(table, start, end):
+    inner = f"<div class='entry-content'><p>{WORDS * 9}</p></div>"
+    body = f"{start}<h1>Title</h1><p>Lead</p>{inner}<div class=sharing>Share</div><section><p>More</p></section>{end}"
+    page = f"<body><div class=teaser><p>Other</p></div>{body}<p>Imprint</p></body>"
+    expected = ["Title", "Lead", (WORDS * 9).strip(), "More"]
+    got = extract_main_text(table([(i, f"http://h.org/{i}", page) for i in range(3)], PAGES)).collect()
+    assert [r.text.split("\n") for r in got] == [expected] * 3
+
+
 def test_broken_markup():
     assert article("<p>a < b and <b>c<p>d <!-- e") == "a < b and c\nd"
     assert article("<div title='a>b'>x</div><script>never closed <p>y") == "x"
