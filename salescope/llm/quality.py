@@ -76,18 +76,28 @@ def _with_class_counts(rows: DataFrame) -> DataFrame:
     ).drop(*steps[1:])
 
 
-def _common_words(lang: Column, common: Mapping[str, Sequence[str]]) -> Column:
-    """The common words of a row's language; null for other languages."""
-    lists = F.lit(None).cast("array<string>")
+def _unlabelled(lang: str) -> Column:
+    """Whether a row does not tell its language."""
+    return F.trim(F.coalesce(F.col(lang), F.lit(""))) == ""
+
+
+def _all_words(common: Mapping[str, Sequence[str]]) -> list[str]:
+    """The common words of all languages, each once."""
+    return list(dict.fromkeys(word for words in common.values() for word in words))
+
+
+def _common_words(lang: str, common: Mapping[str, Sequence[str]]) -> Column:
+    """The common words of a row's language, or of all if it tells none; null for other languages."""
+    lists = F.when(_unlabelled(lang), F.array(*map(F.lit, _all_words(common))).cast("array<string>"))
     for code, words in common.items():
-        lists = F.when(lang == code, F.array(*map(F.lit, words))).otherwise(lists)
+        lists = F.when(F.col(lang) == code, F.array(*map(F.lit, words))).otherwise(lists)
     return lists
 
 
 def _with_common_counts(rows: DataFrame, lang: str, common: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add ``common_counts`` of ``_text``: each common word of the language, then all other words."""
+    """Add ``common_counts`` of ``_text``: each word of ``_common_words``, then all other words."""
     rows = rows.withColumns(
-        {"_list": _common_words(F.col(lang), common), "_terms": F.split(F.lower("_text"), r"\P{L}+")}
+        {"_list": _common_words(lang, common), "_terms": F.split(F.lower("_text"), r"\P{L}+")}
     )
     # Common words are short; the length is a quicker test than the list.
     longest = max((len(w) for words in common.values() for w in words), default=0)
@@ -169,12 +179,13 @@ def language_references(
     """What the ``measured`` documents of each language look like: ``lang, classes, words``.
 
     Class shares are medians, which the noise that is to be found does not move;
-    word shares are means. All documents of at least ``MIN_WORDS`` words count.
+    word shares are means. All documents of at least ``MIN_WORDS`` words count. Those
+    without a language are described together, by their classes only, under null.
     """
     found = rows.where(F.col("n_words") >= MIN_WORDS).select(
-        F.col(lang).alias("lang"),
+        F.when(~_unlabelled(lang), F.col(lang)).alias("lang"),
         _shares(F.col("class_counts")).alias("c"),
-        _shares(F.col("common_counts")).alias("w"),
+        F.when(~_unlabelled(lang), _shares(F.col("common_counts"))).alias("w"),
     )
     classes = [F.percentile_approx(F.col("c")[i], 0.5, 1000) for i in range(len(CHARACTER_CLASSES) + 1)]
     words = [F.avg(F.get("w", F.lit(i))) for i in range(1 + max(map(len, common.values())))]
@@ -184,21 +195,69 @@ def language_references(
     )
 
 
-def judge(rows: DataFrame, references: DataFrame, lang: str = "lang") -> DataFrame:
+def _counts_for(code: Column, common: Mapping[str, Sequence[str]]) -> Column:
+    """``common_counts`` of an unlabelled row as they would be in language ``code``."""
+    places = {word: i for i, word in enumerate(_all_words(common))}
+    lists = F.lit(None).cast("array<int>")
+    for known, words in common.items():
+        lists = F.when(code == known, F.array(*(F.lit(places[w]) for w in words)).cast("array<int>")).otherwise(lists)
+    counts = F.transform(lists, lambda i: F.get("common_counts", i))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    return F.concat(counts, F.array(total(F.col("common_counts")) - total(counts)))
+
+
+def _closest(references: Column, common: Mapping[str, Sequence[str]]) -> Column:
+    """The distances of an unlabelled row to the language of ``references`` that it is closest to.
+
+    A language without a word list counts as just within the limit on words.
+    """
+
+    def with_counts(reference: Column) -> Column:
+        counts = _counts_for(reference["lang"], common)
+        return F.struct(reference["classes"].alias("classes"), reference["words"].alias("words"), counts.alias("counts"))
+
+    def distances(reference: Column) -> Column:
+        classes = js_distance(_shares(F.col("class_counts")), reference["classes"])
+        words = js_distance(_shares(reference["counts"]), reference["words"])
+        return F.struct(classes.alias("classes"), words.alias("words"))
+
+    def ranked(d: Column) -> Column:
+        far = d["classes"] + F.coalesce(d["words"], F.lit(WORD_LIMIT))
+        return F.struct(far.alias("far"), d["classes"].alias("classes"), d["words"].alias("words"))
+
+    return F.array_min(F.transform(F.transform(F.transform(references, with_counts), distances), ranked))
+
+
+def judge(
+    rows: DataFrame, references: DataFrame, lang: str = "lang", common: Mapping[str, Sequence[str]] = COMMON_WORDS
+) -> DataFrame:
     """Turn the histograms of ``measured`` rows into distances and the verdict ``kept``.
 
     ``base_failed`` rows have under 50 words, or more than half of their words in 3-word
     windows that occur twice. Others are kept unless a distance exceeds its limit. A
     distance is null, and judges nothing, for a language without reference or word list.
+
+    Rows with a null or blank language are compared with every language and judged by the
+    closest one. If no row tells its language, they are compared with each other.
     """
+    every = references.agg(F.collect_list(F.struct("lang", "classes", "words")).alias("_every"))
+    told = F.filter("_every", lambda r: r["lang"].isNotNull())
+    every = every.select(F.when(F.size(told) > 0, told).otherwise(F.col("_every")).alias("_every"))
     references = references.select(
         F.col("lang").alias("_lang"), F.col("classes").alias("_classes"), F.col("words").alias("_common")
     )
     names = [c for c in rows.columns if c not in _HISTOGRAMS]
-    compared = rows.join(references, F.col(lang) == F.col("_lang"), "left").select(
+    joined = rows.join(references, F.col(lang) == F.col("_lang"), "left").crossJoin(F.broadcast(every))
+    joined = joined.withColumn("_closest", F.when(_unlabelled(lang), _closest(F.col("_every"), common)))
+    by_class = js_distance(_shares(F.col("class_counts")), F.col("_classes"))
+    by_word = js_distance(_shares(F.col("common_counts")), F.col("_common"))
+    compared = joined.select(
         *names,
-        js_distance(_shares(F.col("class_counts")), F.col("_classes")).alias("class_distance"),
-        js_distance(_shares(F.col("common_counts")), F.col("_common")).alias("word_distance"),
+        F.when(_unlabelled(lang), F.col("_closest.classes")).otherwise(by_class).alias("class_distance"),
+        F.when(_unlabelled(lang), F.col("_closest.words")).otherwise(by_word).alias("word_distance"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     root = F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))

@@ -60,6 +60,21 @@ def test_noise_goes_and_prose_stays(table):
     assert got == {i: i < 1000 for i in got}
 
 
+@pytest.mark.parametrize("labelled", [True, False])
+def test_documents_without_a_language_are_judged(table, labelled):
+    rng = random.Random(5)
+    langs = ["en", "fr", "de", "es"] * 20
+    rows = [(i, prose(rng, lang, 200), lang if labelled else None) for i, lang in enumerate(langs)]
+    rows += [(100 + i, prose(rng, lang, 200), none) for i, (lang, none) in enumerate(zip(langs[:8], [None, "", " "] * 3))]
+    # Noise made up for the test.
+    rows.append((1000, " ".join(w + "***" for w in prose(rng, "en", 200).split()), None))
+    rows.append((1001, " | ".join(str(rng.randrange(10**6)) for _ in range(200)), ""))
+    if labelled:
+        rows.append((1002, " ".join("".join(rng.choices("aeinrst", k=7)) for _ in range(300)), None))
+    got = {r.doc_id: r.kept for r in judge_by_own_languages(table(rows, SCHEMA)).collect()}
+    assert got == {i: i < 1000 for i in got}
+
+
 def test_odd_rows(table):
     text = prose(random.Random(3), "en", 100)
     rows = [(None, None, None, "x"), (1, text, None, "x"), (1, text, None, "x"), (2, text, "xx", "x"), (3, "1 " * 60, "en", "x")]
