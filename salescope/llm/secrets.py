@@ -29,6 +29,8 @@ _HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _DIGIT = re.compile(r"[0-9]")
+# What may name the kind of a string right before it, as in "sha1=".
+_LABEL = re.compile(r"[A-Za-z0-9]{1,8}[-=_]\Z")
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,9 @@ class CharacterClass:
     """Characters that a kind of key is made of, and how random keys of it look.
 
     ``mixed`` patterns must all occur in a string for it to be a candidate;
-    ``bits`` is the least entropy of ``window`` characters in a row.
+    ``bits`` is the least entropy of ``window`` characters in a row. With ``throughout``,
+    the random part itself must match ``mixed``, not only the string: a long word with a
+    number behind it is no key.
     """
 
     name: str
@@ -44,13 +48,17 @@ class CharacterClass:
     window: int
     bits: float
     mixed: tuple[str, ...]
+    throughout: bool = False
 
 
 # A random window of 20 base-64 characters has 4.1 bits on average, words have about 3.2.
 # A random window of 32 hexadecimal digits has 3.6 bits on average.
+# Of random keys of 32 characters in one letter case, 99 in 100 have a window above the limit.
 CLASSES = (
     CharacterClass("base64", "A-Za-z0-9+/_=-", 20, 3.8, ("[A-Z]", "[a-z]", "[0-9]")),
     CharacterClass("upper hex", "A-F0-9", 32, 3.2, ("[A-F]", "[0-9]")),
+    CharacterClass("upper case", "A-Z0-9", 20, 3.6, ("[A-Z]", "[0-9]"), throughout=True),
+    CharacterClass("lower case", "a-z0-9", 20, 3.65, ("[a-z]", "[0-9]"), throughout=True),
 )
 
 # Strings that look random and are no secrets: UUIDs, digests with their
@@ -98,6 +106,13 @@ class Scanner:
         ]
         self.allowed = re.compile("|".join(f"(?:{a})" for a in allowed)) if allowed else None
 
+    def is_allowed(self, text: str, start: int, end: int) -> bool:
+        """Whether the allow-list has the string, alone or with the label before it."""
+        if self.allowed is None:
+            return False
+        label = _LABEL.search(text, max(0, start - 9), start)
+        return any(self.allowed.fullmatch(text, s, end) for s in (start, label.start() if label else start))
+
     def patterns(self, text: str) -> list[tuple[int, int, str]]:
         """Credentials of known form as ``(start, end, kind)``, by start."""
         found = []
@@ -117,9 +132,11 @@ class Scanner:
         for candidates, kind, mixed in self.classes:
             for match in candidates.finditer(text):
                 string = match[0]
-                if not all(m.search(string) for m in mixed) or self.allowed and self.allowed.fullmatch(string):
+                if not all(m.search(string) for m in mixed) or self.is_allowed(text, *match.span()):
                     continue
                 for start, end in random_windows(string, kind.window, kind.bits):
+                    if kind.throughout and not all(m.search(string, start, end) for m in mixed):
+                        continue
                     span = match.start() + start, match.start() + end
                     if all(span[1] <= s or e <= span[0] for s, e in taken):
                         taken.append(span)
