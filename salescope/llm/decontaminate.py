@@ -40,7 +40,7 @@ def normalised(text: str | None) -> tuple[str, int]:
 
 def item_windows(text: str | None, window: int) -> list[str]:
     """The runs of ``window`` words of an item; all its words if it has fewer."""
-    words = normalised(text)[0].split()
+    words = [w for w in normalised(text)[0].split(" ") if w]
     return [f" {' '.join(words[i : i + window])} " for i in range(max(1, len(words) - window + 1))] if words else []
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +23,17 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RULES = ("first", "middle", "last")
 BATCH = 500
 
-_ENCODINGS: dict[str, tuple] = {}
+# The pattern's search for the end of white space fails on runs of a million characters.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+ONE_WORD = "(?s).+"
+
+_ENCODINGS: dict[tuple[str, str], tuple] = {}
 
 
 def encoding(path: str, pattern: str = PATTERN):
     """The tokenizer of a rank file and the byte length of each token, loaded once per process."""
-    if path not in _ENCODINGS:
+    if (path, pattern) not in _ENCODINGS:
         import tiktoken
 
         with open(os.path.expandvars(path), "rb") as ranks:
@@ -35,8 +41,26 @@ def encoding(path: str, pattern: str = PATTERN):
         sizes = np.zeros(max(tokens.values()) + 1, np.int64)
         for token, rank in tokens.items():
             sizes[rank] = len(token)
-        _ENCODINGS[path] = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=tokens, special_tokens={}), sizes
-    return _ENCODINGS[path]
+        tokenizer = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=tokens, special_tokens={})
+        _ENCODINGS[path, pattern] = tokenizer, sizes
+    return _ENCODINGS[path, pattern]
+
+
+def encoded(text: str, ranks: str = BYTE_RANKS) -> np.ndarray:
+    """The token ids of a text.
+
+    A run of white space is one word but for its last character, which belongs to what
+    follows. Long runs are cut out as such words, so the ids are those of the whole text.
+    """
+    whole, ids, at = encoding(ranks)[0], [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids.append(whole.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+        one_word = encoding(ranks, ONE_WORD)[0]
+        ids.append(one_word.encode_to_numpy(text[run.start() : end], disallowed_special=()))
+        at = end
+    ids.append(whole.encode_to_numpy(text[at:], disallowed_special=()))
+    return np.concatenate(ids)
 
 
 def line_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +120,7 @@ def attribute_tokens(
     names = ["key", "section", "start", "end", "n_tokens", "n_shared"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, token_sizes = encoding(ranks)
+        token_sizes = encoding(ranks)[1]
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(first, BATCH)
@@ -116,7 +140,7 @@ def attribute_tokens(
                         spans = np.stack((np.searchsorted(places, starts), np.searchsorted(places, ends)), 1)
                     if not len(starts):
                         continue
-                    ids = tokenizer.encode_to_numpy(value, disallowed_special=())
+                    ids = encoded(value, ranks)
                     tokens, shared = count_tokens(token_sizes[ids], starts, ends, rule)
                     number = np.arange(len(starts))
                     found.append(np.stack((np.full(len(starts), row), number, *spans.T, tokens, shared)))

@@ -68,3 +68,14 @@ def test_hits_lead_back_to_the_text(table):
     (run,) = found.runs
     start, end = original_span(text, run.first, run.last)
     assert text[start:end] == "One  two\nthree"
+
+
+def test_words_with_any_letter(table):
+    """Bytes of these letters would be white space if they were characters."""
+    letters = "à Å 中 文 \u0085 \u00a0 Ġ"
+    texts = ["voilà l'été à Ålesund", "中文 \u4e05\u5160 文字", "a\u0085b c\u00a0d", letters]
+    items = list(enumerate(texts))
+    docs = [(i, f"vorher {t} nachher") for i, t in items]
+    assert_same(table, docs, items, 10)
+    assert_same(table, docs, items, 2)
+    assert all(r.contaminated for r in contamination(table(docs), table(items, "item_id bigint, text string")).collect())

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from salescope.llm.token_spans import BYTE_RANKS, RULES, attribute_tokens, encoding
+from salescope.llm.token_spans import BYTE_RANKS, RULES, attribute_tokens, encoded, encoding
 
 TEXTS = ["Größe\n\n\nA  b c\n", "one", "日本語🙂 text\r\nñandú   \n  x", "\n", "", None, "word " * 30_000]
 
@@ -67,3 +67,17 @@ def test_odd_rows(table):
     assert attribute_tokens(table([])).count() == 0
     with pytest.raises(ValueError):
         attribute_tokens(table([]), rule="all")
+
+
+@pytest.mark.parametrize("space", [" ", "\n ", "\u3000\x85"])
+def test_long_white_space(space):
+    """Runs that the tokenizer can still encode at once show that cutting them out changes nothing."""
+    run = space * 20_000
+    for text in (run, f"a{run}b", f"{run}1\x1c{run[1:]}\n", f"x {run}\tÄ{run[:10_001]} y"):
+        assert encoded(text).tolist() == encoding(BYTE_RANKS)[0].encode_ordinary(text)
+
+
+def test_two_million_spaces(table):
+    text = "a" + " " * 2_000_000 + "b\n"
+    (row,) = attribute_tokens(table([(1, text)])).collect()
+    assert (row.end, row.n_tokens) == (len(text), 2_000_002)
