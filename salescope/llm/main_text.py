@@ -59,61 +59,115 @@ NOISE_WORDS = frozenset(
     pager pagination popup promo promoted promotion related replies respond search share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that say what part of a page such an element is, but nothing about its content.
+LAYOUT_WORDS = frozenset(
+    """area bar block body bottom box button buttons col column container content form group heading holder icons inline
+    inner item items left line link links list module outer panel post posts primary right row secondary section site
+    slot small text title top unit wide wrap wrapper""".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story text".split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element of a page; ``bonus`` is what its tag or class adds to its score."""
+    """An element of a page; ``bonus`` is what its tag or class adds to its score.
+
+    ``path`` is the number of its path in the page's ``paths``; ``article`` is the nearest
+    article or main part that it belongs to, itself included.
+    """
 
     tag: str
-    path: str
+    path: int
     parent: Element | None
     noise: bool
     bonus: float = 1.0
-    in_article: bool = False
-    main: bool = False  # whether it is itself an article or the main part of the page
+    article: Element | None = None
 
 
 @dataclass
 class Page:
-    """The blocks of text of a page, each with the element that holds it."""
+    """The blocks of text of a page, each with the element that holds it.
+
+    A path is the number of the path above it and a tag with its classes, so that a
+    page takes no more room however deep it is nested.
+    """
 
     blocks: list[tuple[Element, str, bool]] = field(default_factory=list)  # element, text, whether all is links
+    elements: list[Element] = field(default_factory=list)  # parents before their children
+    paths: dict[tuple[int, str], int] = field(default_factory=dict)
+
+    def path_text(self, path: int) -> str:
+        """The tags and classes from the top of the page to the end of a path."""
+        above, steps = list(self.paths), []
+        while path >= 0:
+            path, step = above[path]
+            steps.append(step)
+        return ">".join(reversed(steps))
+
+    def path_number(self, text: str) -> int | None:
+        """The number of a path given as text, if the page has it."""
+        path: int | None = -1
+        for step in text.split(">"):
+            path = self.paths.get((path, step))
+            if path is None:
+                break
+        return path
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _WORDS.findall(name)}
 
 
-def _element(tag: str, attributes: str, parent: Element | None) -> Element:
+def _marks_noise(name: str) -> bool:
+    """Whether a class or id names something around an article and nothing else, as ``ad-box`` does.
+
+    Inside an article, names often tell its subject: ``category-social``, ``search-methods``.
+    """
+    words = {word for word in _words(name) if len(word) > 1}
+    return bool(words & NOISE_WORDS) and words <= NOISE_WORDS | LAYOUT_WORDS
+
+
+def _element(page: Page, tag: str, attributes: str, parent: Element | None) -> Element:
     values = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    classes, ids = values.get("class", "").split(), values.get("id", "").split()
+    main = tag in ("article", "main") or values.get("role") == "main"
+    article = parent.article if parent else None
     # "has-sidebar" tells about the layout, not about the element.
-    own = [name for name in names if not re.match(r"(has|with|no|without)[-_]", name)]
-    words = {word.lower() for name in own for word in _WORDS.findall(name)}
-    within = parent is not None and parent.in_article
+    own = [name for name in classes + ids if not re.match(r"(has|with|no|without)[-_]", name)]
+    words = set().union(*map(_words, own))
     noise = tag in NOISE_TAGS or values.get("role", "").lower() in NOISE_ROLES or "hidden" in values
-    if tag not in ("html", "body", "main", "h1"):
+    if tag in HEADINGS:
+        # A heading's id is often made from its text.
+        noise = noise or tag != "h1" and any(_marks_noise(name) for name in own if name in classes)
+    elif article is not None or tag == "section":
+        noise = noise or not main and any(map(_marks_noise, own))
+    elif not main and tag not in ("html", "body"):
         noise = noise or bool(words & NOISE_WORDS)
     # A header on top of the page is noise, that of an article holds its title.
-    if not within and (tag == "header" or "header" in words and tag != "body"):
+    if article is None and not main and (tag == "header" or "header" in words and tag != "body"):
         noise = True
-    classes = ".".join(sorted(re.sub(r"\d+", "#", c) for c in values.get("class", "").split()))
-    step = f"{tag}.{classes}" if classes else tag
-    main = tag in ("article", "main") or values.get("role") == "main"
-    return Element(
+    named = ".".join(sorted(re.sub(r"\d+", "#", c.replace(">", "")) for c in classes))
+    step = parent.path if parent else -1, f"{tag}.{named}" if named else tag
+    element = Element(
         tag,
-        f"{parent.path}>{step}" if parent else step,
+        page.paths.setdefault(step, len(page.paths)),
         parent,
         noise or parent is not None and parent.noise,
         1.5 if main or tag != "body" and words & ARTICLE_WORDS else 1.0,
-        in_article=within or main,
-        main=main,
+        article,
     )
+    if main:
+        element.article = element
+    page.elements.append(element)
+    return element
 
 
 def parse(page: str) -> Page:
     """Split a page into blocks of text outside of noise elements."""
     found, buffer, linked = Page(), [], 0
-    open_elements = [_element("html", "", None)]
+    open_elements = [_element(found, "html", "", None)]
     links = 0
 
     def flush() -> None:
@@ -179,7 +233,7 @@ def parse(page: str) -> Page:
             gap = page.find(">", at)
             at = gap + 1 if end and gap >= 0 else len(page)
             continue
-        open_elements.append(_element(tag, match[3], open_elements[-1]))
+        open_elements.append(_element(found, tag, match[3], open_elements[-1]))
         links += tag == "a"
     add(page[at:])
     close(1)
@@ -187,25 +241,26 @@ def parse(page: str) -> Page:
     return found
 
 
-def containers(page: Page) -> dict[str, float]:
+def containers(page: Page) -> dict[int, float]:
     """The score of each container path: its text, less the deeper it lies."""
-    scores: dict[str, float] = {}
+    scores: dict[int, float] = {}
+    weights: dict[Element | None, float] = {}
     for element, text, links in page.blocks:
-        if links:
-            continue
-        weight, holder = float(len(text)), element
-        while holder is not None:
-            if holder.tag in CONTAINERS:
-                scores[holder.path] = scores.get(holder.path, 0.0) + weight * holder.bonus
-                weight *= 0.75
-            holder = holder.parent
+        if not links:
+            weights[element] = weights.get(element, 0.0) + len(text)
+    for element in reversed(page.elements):
+        weight = weights.get(element, 0.0)
+        if weight and element.tag in CONTAINERS:
+            scores[element.path] = scores.get(element.path, 0.0) + weight * element.bonus
+            weight *= 0.75
+        weights[element.parent] = weights.get(element.parent, 0.0) + weight
     return scores
 
 
 def best_container(page: Page) -> str | None:
-    """The path with the highest score, if the page has any text."""
+    """The path with the highest score, if the page has any text; of equal ones, the first on the page."""
     scores = containers(page)
-    return max(scores, key=lambda path: (scores[path], path)) if scores else None
+    return page.path_text(max(scores, key=lambda path: (scores[path], -path))) if scores else None
 
 
 def text_within(page: Page, path: str) -> str | None:
@@ -215,23 +270,15 @@ def text_within(page: Page, path: str) -> str | None:
     because title, lead and further sections often stand beside the container of most of
     the text. Without one, it is the element itself.
     """
-    articles = set()
-    for element, _, _ in page.blocks:
-        holder: Element | None = element
-        while holder is not None and holder.path != path:
-            holder = holder.parent
-        if holder is not None:
-            around: Element | None = holder
-            while around is not None and not around.main:
-                around = around.parent
-            articles.add(around or holder)
-    lines = []
-    for element, text, _ in page.blocks if articles else ():
-        holder = element
-        while holder is not None and holder not in articles:
-            holder = holder.parent
-        if holder is not None:
-            lines.append(text)
+    number, filled = page.path_number(path), {element for element, _, _ in page.blocks}
+    for element in reversed(page.elements):
+        if element in filled and element.parent:
+            filled.add(element.parent)
+    inside = {e.article or e for e in page.elements if e.path == number and e in filled}
+    for element in page.elements:
+        if element.parent in inside:
+            inside.add(element)
+    lines = [text for element, text, _ in page.blocks if element in inside]
     return "\n".join(lines) if lines else None
 
 

@@ -30,6 +30,9 @@ COMMON_WORDS = {
 CHARACTER_CLASSES = (r"\p{Ll}", r"\s", r"\p{Lu}", r"""[.,;:!?'"()-]""", r"\p{Nd}")
 
 MIN_WORDS = 50
+# A language is described by its own documents if it has so many, and such a share of all.
+# The share also bounds how many languages there can be.
+MIN_DOCUMENTS, MIN_SHARE = 20, 1e-4
 # A distance may be at most this, plus so much over the root of the number of words:
 # histograms of short texts are further from the language's by chance.
 CLASS_LIMIT, CLASS_SLACK = 0.15, 1.0
@@ -76,9 +79,10 @@ def _with_class_counts(rows: DataFrame) -> DataFrame:
     ).drop(*steps[1:])
 
 
-def _unlabelled(lang: str) -> Column:
-    """Whether a row does not tell its language."""
-    return F.trim(F.coalesce(F.col(lang), F.lit(""))) == ""
+def _label(lang: str) -> Column:
+    """A row's language without case and region, ``en`` for ``EN-us``; null if it tells none."""
+    label = F.split(F.lower(F.trim(lang)), "[-_]")[0]
+    return F.when(label != "", label)
 
 
 def _all_words(common: Mapping[str, Sequence[str]]) -> list[str]:
@@ -87,10 +91,10 @@ def _all_words(common: Mapping[str, Sequence[str]]) -> list[str]:
 
 
 def _common_words(lang: str, common: Mapping[str, Sequence[str]]) -> Column:
-    """The common words of a row's language, or of all if it tells none; null for other languages."""
-    lists = F.when(_unlabelled(lang), F.array(*map(F.lit, _all_words(common))).cast("array<string>"))
+    """The common words of a row's language, or of all languages if it has no list."""
+    lists = F.array(*map(F.lit, _all_words(common))).cast("array<string>")
     for code, words in common.items():
-        lists = F.when(F.col(lang) == code, F.array(*map(F.lit, words))).otherwise(lists)
+        lists = F.when(_label(lang) == code, F.array(*map(F.lit, words))).otherwise(lists)
     return lists
 
 
@@ -180,12 +184,17 @@ def language_references(
 
     Class shares are medians, which the noise that is to be found does not move;
     word shares are means. All documents of at least ``MIN_WORDS`` words count. Those
-    without a language are described together, by their classes only, under null.
+    without a language, or with one of under ``MIN_DOCUMENTS`` documents or ``MIN_SHARE`` of
+    all, are described together, by their classes only, under null.
     """
-    found = rows.where(F.col("n_words") >= MIN_WORDS).select(
-        F.when(~_unlabelled(lang), F.col(lang)).alias("lang"),
+    found = rows.where(F.col("n_words") >= MIN_WORDS).withColumn("_label", _label(lang))
+    least = max(MIN_DOCUMENTS, MIN_SHARE * found.count())
+    frequent = found.groupBy("_label").count().where(F.col("count") >= least).select(F.col("_label").alias("lang"))
+    known = F.col("lang").isin(*common)
+    found = found.drop("lang").join(F.broadcast(frequent), F.col("_label") == F.col("lang"), "left").select(
+        "lang",
         _shares(F.col("class_counts")).alias("c"),
-        F.when(~_unlabelled(lang), _shares(F.col("common_counts"))).alias("w"),
+        F.when(known, _shares(F.col("common_counts"))).alias("w"),
     )
     classes = [F.percentile_approx(F.col("c")[i], 0.5, 1000) for i in range(len(CHARACTER_CLASSES) + 1)]
     words = [F.avg(F.get("w", F.lit(i))) for i in range(1 + max(map(len, common.values())))]
@@ -196,11 +205,12 @@ def language_references(
 
 
 def _counts_for(code: Column, common: Mapping[str, Sequence[str]]) -> Column:
-    """``common_counts`` of an unlabelled row as they would be in language ``code``."""
+    """``common_counts`` of a row with those of all languages, as they would be in language ``code``."""
     places = {word: i for i, word in enumerate(_all_words(common))}
     lists = F.lit(None).cast("array<int>")
     for known, words in common.items():
         lists = F.when(code == known, F.array(*(F.lit(places[w]) for w in words)).cast("array<int>")).otherwise(lists)
+    lists = F.when(F.size("common_counts") == len(places) + 1, lists)
     counts = F.transform(lists, lambda i: F.get("common_counts", i))
 
     def total(values: Column) -> Column:
@@ -210,7 +220,7 @@ def _counts_for(code: Column, common: Mapping[str, Sequence[str]]) -> Column:
 
 
 def _closest(references: Column, common: Mapping[str, Sequence[str]]) -> Column:
-    """The distances of an unlabelled row to the language of ``references`` that it is closest to.
+    """The distances of a row to the language of ``references`` that it is closest to.
 
     A language without a word list counts as just within the limit on words.
     """
@@ -238,10 +248,11 @@ def judge(
 
     ``base_failed`` rows have under 50 words, or more than half of their words in 3-word
     windows that occur twice. Others are kept unless a distance exceeds its limit. A
-    distance is null, and judges nothing, for a language without reference or word list.
+    distance is null, and judges nothing, without any reference or word list to compare with.
 
-    Rows with a null or blank language are compared with every language and judged by the
-    closest one. If no row tells its language, they are compared with each other.
+    Rows without a language, or with one that has no reference, are compared with every
+    language and judged by the closest one. If no language has a reference, they are compared
+    with each other.
     """
     every = references.agg(F.collect_list(F.struct("lang", "classes", "words")).alias("_every"))
     told = F.filter("_every", lambda r: r["lang"].isNotNull())
@@ -250,14 +261,15 @@ def judge(
         F.col("lang").alias("_lang"), F.col("classes").alias("_classes"), F.col("words").alias("_common")
     )
     names = [c for c in rows.columns if c not in _HISTOGRAMS]
-    joined = rows.join(references, F.col(lang) == F.col("_lang"), "left").crossJoin(F.broadcast(every))
-    joined = joined.withColumn("_closest", F.when(_unlabelled(lang), _closest(F.col("_every"), common)))
+    joined = rows.join(references, _label(lang) == F.col("_lang"), "left").crossJoin(F.broadcast(every))
+    alone = F.col("_lang").isNull()
+    joined = joined.withColumn("_closest", F.when(alone, _closest(F.col("_every"), common)))
     by_class = js_distance(_shares(F.col("class_counts")), F.col("_classes"))
     by_word = js_distance(_shares(F.col("common_counts")), F.col("_common"))
     compared = joined.select(
         *names,
-        F.when(_unlabelled(lang), F.col("_closest.classes")).otherwise(by_class).alias("class_distance"),
-        F.when(_unlabelled(lang), F.col("_closest.words")).otherwise(by_word).alias("word_distance"),
+        F.when(alone, F.col("_closest.classes")).otherwise(by_class).alias("class_distance"),
+        F.when(alone, F.col("_closest.words")).otherwise(by_word).alias("word_distance"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     root = F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))

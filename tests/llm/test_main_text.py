@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pytest
 
 from salescope.llm.main_text import best_container, extract_main_text, host_paths, parse, text_within
@@ -70,3 +72,31 @@ def test_odd_rows(table):
     assert got.columns == ["page_id", "url", "html", "text"]
     assert sorted((str(r.page_id), r.text) for r in got.collect()) == [("1", "a"), ("1", "a"), ("2", ""), ("None", "")]
     assert extract_main_text(table([], PAGES)).count() == 0
+
+
+def test_names_that_tell_the_subject():
+    """Names made from a post's category or a heading's text mark no noise; those of page parts do."""
+    parts = [
+        f'<p class="lead">{WORDS}</p>',
+        '<h2 id="related-work">Related work</h2><p>One.</p>',
+        '<section id="search-methods"><h2 id="comments">Comments</h2><p>Two.</p></section>',
+        '<div class="social-science"><p>Three.</p></div>',
+        '<div class="related-posts"><p>x</p></div><div class="ad-box left">x</div><section id="comments">x</section>',
+        '<div class="social-share-buttons">x</div><nav>x</nav><div class="widget-3">x</div>',
+    ]
+    expected = [WORDS.strip(), "Related work", "One.", "Comments", "Two.", "Three."]
+    for start, end in (("article", "article"), ("main", "main"), ('div role="main"', "div")):
+        page = f'<body><div class="site-menu">x</div><{start} class="post category-social">{"".join(parts)}</{end}></body>'
+        assert article(page).split("\n") == expected
+    assert article(f'<body><section id="search-methods"><p>{WORDS}</p></section></body>') == WORDS.strip()
+
+
+def test_deep_pages_take_room_in_proportion():
+    def peak(depth):
+        tracemalloc.start()
+        assert len(article("<div class=x>text " * depth).split("\n")) == depth
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size
+
+    assert peak(8000) < 6 * peak(2000)

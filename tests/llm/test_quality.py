@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import statistics
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -98,3 +101,53 @@ def test_reference_shares_sum_to_one(table):
     assert sum(reference.classes) == pytest.approx(1)
     assert sum(reference.words) == pytest.approx(1)
     assert len(reference.words) == len(COMMON_WORDS["fr"]) + 1
+
+
+def test_rare_labels_do_not_excuse_noise(table):
+    """Noise is judged by the frequent languages, whatever label it carries. All texts are made up."""
+    rng = random.Random(8)
+    rows = [(i, prose(rng, lang, 200), lang) for i, lang in enumerate(["en", "fr"] * 30)]
+    rows += [(100, prose(rng, "en", 200), "EN-us"), (101, prose(rng, "fr", 200), "xx"), (102, prose(rng, "en", 200), "")]
+    noise = " ".join(w + "***" for w in prose(rng, "en", 200).split())
+    rows += [(1000 + i, noise, label) for i, label in enumerate(["en", "xx", "EN", "en_GB", "de", "zz", "", None])]
+    got = {r.doc_id: r.kept for r in judge_by_own_languages(table(rows, SCHEMA)).collect()}
+    assert got == {i: i < 1000 for i in got}
+
+
+def js(p, q):
+    pairs = [(x, (x + y) / 2) for a, b in ((p, q), (q, p)) for x, y in zip(a, b) if x > 0]
+    return math.sqrt(max(0.0, sum(x * math.log2(x / m) for x, m in pairs) / 2))
+
+
+def test_distances_and_verdicts_equal_plain_python(table):
+    rng = random.Random(9)
+    texts = [prose(rng, "en", rng.randrange(50, 300)) for _ in range(41)]
+    texts += ["".join(w.title() if rng.random() < i / 20 else w + "; " for w in texts[i].split(" ")) for i in range(20)]
+    texts += [re.sub("[aeiou]", lambda m: m[0] if rng.random() > i / 20 else "7", texts[i]) for i in range(20)]
+    common = COMMON_WORDS["en"]
+
+    def shares(counts):
+        return [c / sum(counts) for c in counts]
+
+    def histograms(text):
+        kinds = [
+            "l" if unicodedata.category(c) == "Ll" else " " if c.isspace() else "u" if c.isupper() else "." if c in ".,;:!?'\"()-"
+            else "d" if c.isdigit() else "x" for c in text
+        ]
+        terms = re.split("[^a-z]+", text.lower())
+        words = [terms.count(w) for w in common]
+        return shares([kinds.count(k) for k in "l u.dx"]), shares([*words, len(terms) - sum(words)])
+
+    found = list(map(histograms, texts))
+    long = [f for f, t in zip(found, texts) if len(t.split()) >= 50]
+    classes = shares([statistics.median_low(c) for c in zip(*(f[0] for f in long))])
+    words = [statistics.fmean(c) for c in zip(*(f[1] for f in long))]
+    verdicts = set()
+    for r in judge_by_own_languages(table([(i, t, "en") for i, t in enumerate(texts)], SCHEMA)).collect():
+        by_class, by_word = js(found[r.doc_id][0], classes), js(found[r.doc_id][1], words)
+        assert (r.class_distance, r.word_distance) == pytest.approx((by_class, by_word), abs=1e-6)
+        root = math.sqrt(max(r.n_words, 1))
+        kept = not r.base_failed and by_class <= 0.15 + 1 / root and by_word <= 0.15 + 2 / root
+        assert r.kept == kept
+        verdicts.add(kept)
+    assert verdicts == {True, False}
