@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +30,12 @@ class WordIds(dict):
 
     For tokenizers that drop white space and lower-case their input: the ids of a
     text are then those of its words in a row. Ids are unsigned 32-bit,
-    little-endian. The cache starts afresh when it holds ``LIMIT`` words.
+    little-endian. The cache starts afresh when it holds ``LIMIT`` bytes; in scripts
+    without spaces a "word" can be a paragraph, so long ones are not kept.
     """
 
-    LIMIT = 500_000
+    LIMIT = 150_000_000
+    LONGEST = 40  # characters
     # Words of these letters and signs are runs of letters and runs of signs, and
     # need no normalisation but lower case.
     PLAIN = re.compile(r"[!-&(-/:-@\[-`{-~A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -46,25 +49,32 @@ class WordIds(dict):
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.byte_letters = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.runs: dict[str, bytes] = {}
+        self.held = 0
+
+    def keep(self, cache: dict[str, bytes], word: str, ids: bytes) -> None:
+        if len(word) <= self.LONGEST:
+            self.held += sys.getsizeof(word) + sys.getsizeof(ids) + 100  # its place in the table
+            if self.held > self.LIMIT:
+                self.clear()
+                self.runs.clear()
+                self.held = 0
+            cache[word] = ids
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.LIMIT:
-            self.clear()
         if self.PLAIN.fullmatch(word) and "<|" not in word:
             ids = b"".join(map(self.run, self.RUNS.findall(word.lower())))
         else:
             found = self.tokenizer.encode(word, add_special_tokens=False).ids
             ids = struct.pack(f"<{len(found)}I", *found)
-        self[word] = ids
+        self.keep(self, word, ids)
         return ids
 
     def run(self, run: str) -> bytes:
         ids = self.runs.get(run)
         if ids is None:
-            if len(self.runs) >= self.LIMIT:
-                self.runs.clear()
             found = [token.id for token in self.model.tokenize(run.translate(self.byte_letters))]
-            ids = self.runs[run] = struct.pack(f"<{len(found)}I", *found)
+            ids = struct.pack(f"<{len(found)}I", *found)
+            self.keep(self.runs, run, ids)
         return ids
 
     def text(self, text: str) -> bytes:

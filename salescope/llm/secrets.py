@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -97,6 +98,29 @@ def random_windows(text: str, window: int, bits: float) -> list[tuple[int, int]]
     return spans
 
 
+class Taken:
+    """Places of a text that spans cover already, as separate stretches in order."""
+
+    def __init__(self, spans: Sequence[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def take(self, start: int, end: int) -> bool:
+        """Cover a stretch if all of it is free."""
+        at = bisect_right(self.starts, start)
+        if at and self.ends[at - 1] > start or at < len(self.starts) and self.starts[at] < end:
+            return False
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+        return True
+
+
 class Scanner:
     """Finds the spans of one text; holds the compiled patterns."""
 
@@ -128,7 +152,7 @@ class Scanner:
         """High-entropy spans outside the ``known`` ones and the allow-list."""
         if not _DIGIT.search(text):
             return []
-        taken, found = [(s, e) for s, e, _ in known], []
+        taken, found = Taken([(s, e) for s, e, _ in known]), []
         for candidates, kind, mixed in self.classes:
             for match in candidates.finditer(text):
                 string = match[0]
@@ -138,8 +162,7 @@ class Scanner:
                     if kind.throughout and not all(m.search(string, start, end) for m in mixed):
                         continue
                     span = match.start() + start, match.start() + end
-                    if all(span[1] <= s or e <= span[0] for s, e in taken):
-                        taken.append(span)
+                    if taken.take(*span):
                         found.append((*span, RANDOM))
         return found
 

@@ -11,6 +11,7 @@ are never read.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
@@ -132,6 +133,17 @@ def _fields(stream: BinaryIO) -> tuple[dict[str, str], int]:
     return fields, size
 
 
+def sha1_hex(declared: str) -> str:
+    """A declared digest in hexadecimal; empty if it is not SHA-1.
+
+    Archives write SHA-1 in base 32 or in hexadecimal.
+    """
+    kind, _, value = declared.partition(":")
+    if kind.lower() not in ("sha1", "sha-1"):
+        return ""
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
 def record_chunks(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
     """The rows of ``CHUNKS`` for each record of an uncompressed stream, in order."""
     while line := stream.readline():
@@ -144,7 +156,7 @@ def record_chunks(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[
             http, size = _fields(stream)
             left -= size
         digest = hashlib.sha1()
-        declared = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+        declared = sha1_hex(fields.get("warc-payload-digest", ""))
         named = [
             fields["warc-record-id"].strip("<>"),
             fields["warc-type"],

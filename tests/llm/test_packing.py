@@ -10,7 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.llm.packing import WORD_TOKENIZER, pack, pack_documents, plan_sequences, token_pieces, word_ids
+from salescope.llm.packing import (
+    WORD_TOKENIZER,
+    WordIds,
+    pack,
+    pack_documents,
+    plan_sequences,
+    token_pieces,
+    word_ids,
+)
 
 
 def best_fit_decreasing(lengths, capacity):
@@ -107,3 +115,14 @@ def test_odd_input(table):
     with pytest.raises(ValueError):
         pack(table([(1, 11)], "doc_id bigint, length bigint"), 10)
     assert pack(table([(1, 2)], "doc_id bigint, length bigint"), 10).select(F.max("sequence_id")).first()[0] == 0
+
+
+def test_word_cache_is_bounded_in_bytes(monkeypatch):
+    words = WordIds(os.path.expandvars(WORD_TOKENIZER))
+    expected = words.text("one two, three! 中文 " * 3)
+    monkeypatch.setattr(WordIds, "LIMIT", 2000)
+    for i in range(300):
+        words.text(f"w{i} x-{i} " + "段落" * 100)
+        assert words.held <= 2000 and len(words) + len(words.runs) < 20
+    assert max(map(len, words)) <= WordIds.LONGEST
+    assert words.text("one two, three! 中文 " * 3) == expected

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import os
@@ -58,3 +59,16 @@ def test_empty_table_and_damage(table, workdir):
         list(record_chunks(io.BytesIO(record.replace(b"\r\n\r\npay", b"\r\n\r\npaY"))))
     with pytest.raises(EOFError):
         list(record_chunks(io.BytesIO(record[:-8])))
+
+
+def test_digests_in_base_32():
+    """Many archives write SHA-1 in base 32; other digests are not checked."""
+    sha1 = hashlib.sha1(b"payload")
+    record = b"".join(record_parts("urn:x:1", None, memoryview(b"payload"), None, "2020-01-01T00:00:00Z"))
+    written = f"sha1:{sha1.hexdigest()}".encode()
+    for digest in (b"sha1:" + base64.b32encode(sha1.digest()), b"SHA1:" + sha1.hexdigest().upper().encode(), b"md5:00"):
+        ((*_, found, last),) = record_chunks(io.BytesIO(record.replace(written, digest)))
+        assert last and found == sha1.hexdigest()
+    with pytest.raises(ValueError):
+        wrong = b"sha1:" + base64.b32encode(hashlib.sha1(b"other").digest())
+        list(record_chunks(io.BytesIO(record.replace(written, wrong))))
