@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescope.operators import baskets
 from salescope.operators import categories as cat
 from salescope.operators import customers as cust
+from salescope.operators import identities
 from salescope.operators import products as prod
 from salescope.operators import profile as prof
 from salescope.operators import quality as qual
@@ -361,3 +363,28 @@ def product_popularity_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_cover_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that each product's stock will last at its sales rate of the last 90 days."""
     return prod.stock_cover_report(*_both(spark, data_dir))
+
+
+def shopping_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baskets that order lines were bought in, with their size and value."""
+    return baskets.shopping_baskets(*_both(spark, data_dir))
+
+
+def frequently_bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Pairs of products that many of the same customers buy, with the strength of each link."""
+    return baskets.frequently_bought_together(*_both(spark, data_dir), min_share=min_share)
+
+
+def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each account of the registry."""
+    return identities.resolve_customer_identities(read_table(spark, data_dir, "shoppers"))
+
+
+def recommend_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each customer, the products they have not bought yet that similar customers bought."""
+    return baskets.recommend_products(*_both(spark, data_dir), n=n)
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product expected in the coming four weeks, beside the last four weeks' forecast and sales."""
+    return prod.forecast_product_demand(*_both(spark, data_dir))

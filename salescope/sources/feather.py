@@ -12,7 +12,9 @@ into the folder, so a failed or retried task leaves no partial or duplicate
 file behind. On abort, the staged files of this write are removed. File
 names carry a tag of the Spark application, and overwriting replaces only
 files with the current tag: the library never deletes data it did not
-write in the same run.
+write in the same run. On request, a write also takes the place of files of
+other runs. It then adds a ``_replaced-*`` file that names them; readers skip
+the named files, and whoever owns them can delete them later.
 
 Reading packs small files into partitions of about ``maxPartitionBytes``
 (a larger file is a partition of its own); a task opens its files one by
@@ -41,6 +43,7 @@ from pyspark.sql.datasource import (
 
 FORMAT_NAME = "feather"
 FILE_SUFFIX = ".arrow"
+REPLACED_PREFIX = "_replaced-"
 # Largest file a writer produces before rolling to the next one.
 DEFAULT_MAX_FILE_BYTES = 512 * 1024 * 1024
 # Bytes of small files a reader task takes on before starting another task.
@@ -57,16 +60,17 @@ def _data_file_infos(filesystem, folder: str) -> list:
     from pyarrow import fs
 
     infos = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    return sorted(
-        (
-            i
-            for i in infos
-            if i.type == fs.FileType.File
-            and posixpath.basename(i.path).startswith("part-")
-            and i.path.endswith(FILE_SUFFIX)
-        ),
-        key=lambda i: i.path,
-    )
+    files = {posixpath.basename(i.path): i for i in infos if i.type == fs.FileType.File}
+    replaced: set[str] = set()
+    for name, info in files.items():
+        if name.startswith(REPLACED_PREFIX):
+            with filesystem.open_input_stream(info.path) as names:
+                replaced.update(names.read().decode().split("\n"))
+    return [
+        files[name]
+        for name in sorted(files)
+        if name.startswith("part-") and name.endswith(FILE_SUFFIX) and name not in replaced
+    ]
 
 
 def _data_files(filesystem, folder: str) -> list[str]:
@@ -130,7 +134,8 @@ class FeatherSource(DataSource):
         """A staged writer rolling files at ``maxFileBytes``, tagged with ``runTag``."""
         max_bytes = int(self.options.get("maxFileBytes", DEFAULT_MAX_FILE_BYTES))
         run_tag = self.options.get("runTag") or "untagged"
-        return _FeatherWriter(self.options["path"], schema, overwrite, max_bytes, run_tag)
+        others = self.options.get("replaceOtherRuns", "false").lower() == "true"
+        return _FeatherWriter(self.options["path"], schema, overwrite, max_bytes, run_tag, others)
 
 
 class _FeatherReader(DataSourceReader):
@@ -162,12 +167,21 @@ class _FeatherReader(DataSourceReader):
 
 
 class _FeatherWriter(DataSourceArrowWriter):
-    def __init__(self, folder: str, schema: T.StructType, overwrite: bool, max_bytes: int, run_tag: str):
+    def __init__(
+        self,
+        folder: str,
+        schema: T.StructType,
+        overwrite: bool,
+        max_bytes: int,
+        run_tag: str,
+        replace_other_runs: bool = False,
+    ):
         self.folder = folder.rstrip("/")
         self.schema = schema
         self.overwrite = overwrite
         self.max_bytes = max_bytes
         self.run_tag = run_tag
+        self.replace_other_runs = replace_other_runs
         self.write_id = uuid.uuid4().hex
         self.staging = f"{self.folder}/_staging-{self.write_id}"
 
@@ -211,22 +225,29 @@ class _FeatherWriter(DataSourceArrowWriter):
 
         filesystem, root = _filesystem(self.folder)
         staged = [f for m in messages if m is not None for f in m.files]
-        earlier = []
+        earlier, foreign = [], []
         if self.overwrite:
             earlier = _data_files(filesystem, root)
-            # Overwrite replaces only data files this application wrote;
-            # anything else in the folder is left alone and the write stops.
+            # Overwrite deletes only data files this application wrote; others stay,
+            # and the write stops unless it was asked to take their place.
             foreign = [p for p in earlier if f"-{self.run_tag}-" not in posixpath.basename(p)]
-            if foreign:
+            if foreign and not self.replace_other_runs:
                 self.abort(messages)
                 raise FileExistsError(
                     f"feather: {self.folder!r} holds {len(foreign)} data file(s) from another run; "
-                    "write to a new folder or remove them first"
+                    "write to a new folder, remove them first or ask to replace them"
                 )
         moves = []
         for path in staged:
             _, src = _filesystem(path)
             moves.append((src, posixpath.join(root, posixpath.basename(src))))
+        _, staging = _filesystem(self.staging)
+        if foreign:
+            name = f"{REPLACED_PREFIX}{self.write_id}"
+            filesystem.create_dir(staging, recursive=True)
+            with filesystem.open_output_stream(posixpath.join(staging, name)) as names:
+                names.write("\n".join(map(posixpath.basename, foreign)).encode())
+            moves.append((posixpath.join(staging, name), posixpath.join(root, name)))
         # Moves on object stores are copies; run them side by side.
         with ThreadPoolExecutor(max_workers=16) as pool:
             moving = [pool.submit(filesystem.move, *m) for m in moves]
@@ -236,9 +257,8 @@ class _FeatherWriter(DataSourceArrowWriter):
                     filesystem.delete_file(published)
             self.abort(messages)
             raise next(m.exception() for m in moving if m.exception())
-        for old in earlier:
+        for old in set(earlier) - set(foreign):
             filesystem.delete_file(old)
-        _, staging = _filesystem(self.staging)
         filesystem.delete_dir(staging)
 
     def abort(self, messages):
@@ -283,16 +303,22 @@ def _run_tag(spark: SparkSession) -> str:
 
 
 def write_feather(
-    df: DataFrame, path: str, mode: str = "overwrite", max_file_bytes: int | None = None
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    max_file_bytes: int | None = None,
+    replace_other_runs: bool = False,
 ) -> None:
     """Write ``df`` as a folder of Feather files, one or more per partition.
 
     ``overwrite`` replaces the data files this application wrote to the
     folder earlier; a folder holding other data files is refused (nothing
-    is published and ``FileExistsError`` names the cause).
+    is published and ``FileExistsError`` names the cause). With ``replace_other_runs``
+    those are replaced too: ``scan_feather`` no longer reads them, but they stay on disk.
     """
     register(df.sparkSession)
     writer = df.write.format(FORMAT_NAME).mode(mode).option("runTag", _run_tag(df.sparkSession))
+    writer = writer.option("replaceOtherRuns", str(replace_other_runs))
     if max_file_bytes is not None:
         writer = writer.option("maxFileBytes", str(max_file_bytes))
     writer.save(path)
