@@ -324,15 +324,22 @@ def revenue_by_country(orders: DataFrame, products: DataFrame, customers: DataFr
     )
 
 
+RANGES = 200
+
+
 def _scored(customers: DataFrame, measure: str, score: str, worse_is_larger: bool = False) -> DataFrame:
     """Add ``score`` from 1 to 5: five times the share of customers that are strictly worse, plus 1.
 
-    The distinct values are sorted over all tasks. Counts per range of values say how many
-    customers lie in worse ranges, so no task has to see more than its own range.
+    The distinct values are split into ranges of about equal size. Counts per range say how
+    many customers lie in worse ranges, so no task has to see more than its own range. The
+    bounds are fixed numbers, so a value is in the same range whenever it is computed.
     """
     order = F.desc("_value") if worse_is_larger else F.asc("_value")
     counts = customers.groupBy(F.col(measure).alias("_value")).agg(F.count("*").alias("_n"))
-    ranges = reuse(counts.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    shares = [i / RANGES for i in range(1, RANGES)]
+    bounds = counts.agg(F.percentile_approx("_value", shares, 10 * RANGES)).first()[0] or []
+    below = F.filter(F.array(*map(F.lit, sorted(set(bounds)))), lambda bound: bound < F.col("_value"))
+    ranges = counts.withColumn("_range", F.size(below) * (-1 if worse_is_larger else 1))
     earlier = (Window.unboundedPreceding, -1)
     totals = ranges.groupBy("_range").agg(F.sum("_n").alias("_in_range"))
     totals = totals.select(

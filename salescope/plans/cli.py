@@ -3,13 +3,13 @@
     python -m salescope.plans.cli sales-report DATA_DIR OUT_DIR [--top-n 10]
     python -m salescope.plans.cli analytics-run DATA_DIR [--top-n 10]
     python -m salescope.plans.cli ingest LANDING SINK CHECKPOINT [--dedupe] [--once]
-    python -m salescope.plans.cli live {monthly,categories,customers} LANDING DATA_DIR TABLE CHECKPOINT [--once]
-    python -m salescope.plans.cli report {monthly,categories,customers} TABLE [--top-n 10]
+    python -m salescope.plans.cli live {monthly,categories,customers} LANDING DATA_DIR CHECKPOINT [--once]
+    python -m salescope.plans.cli report {monthly,categories,customers} CHECKPOINT [--top-n 10]
 
 ``ingest`` and ``live`` run until stopped, one micro-batch a minute, or with
 ``--once`` process what has landed and exit; their checkpoint folders let a
 later start resume where the last one stopped. ``report`` prints the current
-state of a table kept by ``live``.
+report from the checkpoint folder of ``live``.
 
 Uses the session that ``spark-submit`` or the environment provides. Any
 failure (a missing table, a failed job) is printed and ends the process with
@@ -63,12 +63,11 @@ def main(argv: list[str] | None = None) -> int:
     live.add_argument("kind", choices=sorted(LIVE_REPORTS))
     live.add_argument("landing")
     live.add_argument("data_dir", help="dataset folder holding the products catalog")
-    live.add_argument("table")
     live.add_argument("checkpoint")
     live.add_argument("--once", action="store_true", help="process what has landed, then stop")
     rep_now = sub.add_parser("report", help="print the current state of a live report")
     rep_now.add_argument("kind", choices=sorted(LIVE_REPORTS))
-    rep_now.add_argument("table")
+    rep_now.add_argument("checkpoint")
     rep_now.add_argument("--top-n", type=int, default=10)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
@@ -95,10 +94,11 @@ def main(argv: list[str] | None = None) -> int:
             stream = streaming.read_order_stream(spark, args.landing)
             products = read_table(spark, args.data_dir, "products")
             trigger = {"availableNow": True} if args.once else None
-            _wait(start(stream, products, args.table, args.checkpoint, trigger))
+            _wait(start(stream, products, args.checkpoint, trigger))
         else:
             _, report = LIVE_REPORTS[args.kind]
-            frame = report(spark, args.table, args.top_n) if args.kind == "customers" else report(spark, args.table)
+            top = [args.top_n] if args.kind == "customers" else []
+            frame = report(spark, args.checkpoint, *top)
             frame.show(100, truncate=False)
     except Exception as err:
         print(f"salescope {args.command} failed: {err}", file=sys.stderr)

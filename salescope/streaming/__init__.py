@@ -3,7 +3,7 @@
 from salescope.streaming.orders import (
     read_deduped,
     ingest_orders,
-    latest_sums,
+    current_sums,
     maintain_sums,
     read_order_stream,
     start_category_sales,
@@ -18,7 +18,7 @@ from salescope.streaming.orders import (
 __all__ = [
     "read_deduped",
     "ingest_orders",
-    "latest_sums",
+    "current_sums",
     "maintain_sums",
     "read_order_stream",
     "start_category_sales",

@@ -9,11 +9,8 @@ exactly-once across restarts:
   exactly the files of committed micro-batches;
 * dedupe compares each micro-batch with what earlier ones wrote for the same
   days of arrival;
-* the live reports keep exact running sums per group in Spark's state
-  store and, after each micro-batch, write the groups that changed. Batches
-  are grouped into periods, each with a folder of its own that starts with a
-  snapshot of all groups. A replayed batch overwrites its own files only, so
-  nothing is double counted. The current report reads the newest period.
+* the live reports keep exact running sums per group in Spark's state store,
+  which is part of the checkpoint, and read them from there. They write nothing else.
 
 Late lines (ordered weeks before they arrive) update the state of their
 month like any other line: month and category keys are few, so that state
@@ -39,7 +36,6 @@ from salescope.operators.sales import sales_lines
 from salescope.sources.tables import ORDER_LINES_SCHEMA
 
 BATCH_COLUMN = "_batch"
-CARRIED_OVER = -1  # the batch number of groups carried over from an earlier period
 
 
 def read_order_stream(
@@ -87,8 +83,10 @@ def _write_new_lines(sink_dir: str):
         days = [r[0] for r in batch.select(F.col("ingested_at").cast("date")).distinct().collect()]
         try:
             written = spark.read.schema(_sink_schema(batch.schema)).parquet(sink_dir)
-        except AnalysisException:
-            pass  # the first batch makes the table
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # The first batch makes the table.
         else:
             earlier = written.where(F.col(DAY_COLUMN).isin(days) & (F.col(BATCH_COLUMN) != F.lit(batch_id)))
             lines = lines.join(earlier.select(DAY_COLUMN, "order_id"), [DAY_COLUMN, "order_id"], "left_anti")
@@ -127,132 +125,72 @@ def read_deduped(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(sink_dir).drop(DAY_COLUMN, BATCH_COLUMN)
 
 
-def _period_dir(table_dir: str, period: int) -> str:
-    return f"{table_dir.rstrip('/')}/period-{period:09d}"
+def maintain_sums(sums: DataFrame, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a streaming aggregate up to date in the state store below ``checkpoint_dir``.
 
-
-def _newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    values = [c for c in rows.columns if c not in (*keys, order_col)]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order_col)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def _period_sums(spark: SparkSession, table_dir: str, period: int, keys: Sequence[str]) -> DataFrame:
-    """Newest row per key from a period's snapshot and the changes after it."""
-    return _newest_per_key(spark.read.parquet(_period_dir(table_dir, period)), keys, BATCH_COLUMN)
-
-
-def _newest_period(spark: SparkSession, table_dir: str) -> int:
-    """The last period whose snapshot is written, from one listing; the first has none."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/period-*/{BATCH_COLUMN}={CARRIED_OVER}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return max((int(f.getPath().getParent().getName().removeprefix("period-")) for f in found), default=0)
-
-
-def _write_changes(table_dir: str, keys: Sequence[str], compact_every: int):
-    """Write a micro-batch's changed groups into its period of ``compact_every`` batches.
-
-    The first batch of a period also carries over every group from the period before,
-    as a batch of its own, so no reader opens more than one period.
+    Each micro-batch changes only the groups its lines touch; a replayed one starts from
+    the state before it, so nothing counts twice. Read the groups with :func:`current_sums`.
     """
+    writer = sums.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint_dir)
+    return _start(writer, trigger)
 
-    def write(changes: DataFrame, batch_id: int) -> None:
-        period = batch_id // compact_every if compact_every else 0
-        rows = changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        if period and batch_id % compact_every == 0:
-            before = _period_sums(changes.sparkSession, table_dir, period - 1, keys)
-            rows = rows.unionByName(before.withColumn(BATCH_COLUMN, F.lit(CARRIED_OVER).cast("long")))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(_period_dir(table_dir, period))
-        )
-
-    return write
 
+def current_sums(spark: SparkSession, checkpoint_dir: str, columns: Sequence[str]) -> DataFrame:
+    """All groups as of the last finished micro-batch of :func:`maintain_sums`.
 
-def maintain_sums(
-    sums: DataFrame,
-    keys: Sequence[str],
-    table_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    compact_every: int = 100,
-) -> StreamingQuery:
-    """Run a streaming aggregate keyed by ``keys``, writing changed groups
-    per micro-batch.
-
-    ``sums`` is a streaming ``groupBy(*keys).agg(...)``; in update mode each
-    micro-batch emits only the groups its lines touched. Every
-    ``compact_every`` batches a new period starts with the newest row of every
-    group, so readers never open more than one snapshot plus
-    ``compact_every`` batches of changes, however long the stream has run.
+    ``columns`` are the aggregate's column names, keys first. Sums and counts are stored as
+    they are; other aggregates, such as averages, have a state of several columns.
     """
-    writer = (
-        sums.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_changes(table_dir, list(keys), compact_every))
-    )
-    return _start(writer, trigger)
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    names, parts = iter(columns), []
+    for part in ("key", "value"):
+        # Several fields of a state can share a name such as "count", so they are renamed by place.
+        fields = [T.StructField(next(names), f.dataType) for f in state.schema[part].dataType]
+        parts.append(F.col(part).cast(T.StructType(fields)).alias(part))
+    return state.select(*parts).select("key.*", "value.*")
 
 
-def latest_sums(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every group in a table written by :func:`maintain_sums`."""
-    return _period_sums(spark, table_dir, _newest_period(spark, table_dir), keys)
+MONTHLY = ("month", "_cents", "transaction_count", "_priced")
+PER_CUSTOMER = ("customer_id", "_cents", "order_count", "_priced")
+PER_CATEGORY = ("category", "_cents", "total_units_sold", "order_count", "_priced", "_qty_n")
 
 
 def start_monthly_trends(
-    stream: DataFrame,
-    products: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    compact_every: int = 100,
+    stream: DataFrame, products: DataFrame, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep exact revenue and line counts per month up to date."""
     sums = tr.monthly_sums(sales_lines(stream, products, cols=("price",)))
-    return maintain_sums(sums, ["month"], table_dir, checkpoint_dir, trigger, compact_every)
+    return maintain_sums(sums.select(*MONTHLY), checkpoint_dir, trigger)
 
 
-def monthly_trends_report(spark: SparkSession, table_dir: str) -> DataFrame:
+def monthly_trends_report(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """The monthly trends report from the maintained monthly sums."""
-    trends = tr.trends_from_sums(latest_sums(spark, table_dir, ["month"]))
+    trends = tr.trends_from_sums(current_sums(spark, checkpoint_dir, MONTHLY))
     return trends.orderBy(F.asc_nulls_first("month")).select(*tr.TREND_COLUMNS)
 
 
 def start_top_customers(
-    stream: DataFrame,
-    products: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    compact_every: int = 100,
+    stream: DataFrame, products: DataFrame, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep exact revenue and line counts per customer up to date."""
     sums = cust.customer_sums(sales_lines(stream, products, cols=("price",)))
-    return maintain_sums(sums, ["customer_id"], table_dir, checkpoint_dir, trigger, compact_every)
+    return maintain_sums(sums.select(*PER_CUSTOMER), checkpoint_dir, trigger)
 
 
-def top_customers_report(spark: SparkSession, table_dir: str, n: int = 10) -> DataFrame:
+def top_customers_report(spark: SparkSession, checkpoint_dir: str, n: int = 10) -> DataFrame:
     """The current top-n customers from the maintained per-customer sums."""
-    return cust.top_from_sums(latest_sums(spark, table_dir, ["customer_id"]), n)
+    return cust.top_from_sums(current_sums(spark, checkpoint_dir, PER_CUSTOMER), n)
 
 
 def start_category_sales(
-    stream: DataFrame,
-    products: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    compact_every: int = 100,
+    stream: DataFrame, products: DataFrame, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep exact revenue, units and line counts per category up to date."""
     sums = cat.category_sums(sales_lines(stream, products))
-    return maintain_sums(sums, ["category"], table_dir, checkpoint_dir, trigger, compact_every)
+    return maintain_sums(sums.select(*PER_CATEGORY), checkpoint_dir, trigger)
 
 
-def category_sales_report(spark: SparkSession, table_dir: str) -> DataFrame:
+def category_sales_report(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """The sales-by-category report from the maintained per-category sums."""
-    report = cat.category_report_from_sums(latest_sums(spark, table_dir, ["category"]))
+    report = cat.category_report_from_sums(current_sums(spark, checkpoint_dir, PER_CATEGORY))
     return report.orderBy(F.desc_nulls_last("_cents"), F.asc_nulls_first("category")).drop("_cents")

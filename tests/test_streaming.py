@@ -110,17 +110,16 @@ def test_live_reports_equal_batch_reports(spark, workdir, feed, catalog):
         (streaming.start_top_customers, streaming.top_customers_report, customers.top_customers_by_revenue),
     ]
     for k, (start, report, batch) in enumerate(cases):
-        table, ckpt = os.path.join(workdir, f"t{k}"), os.path.join(workdir, f"c{k}")
+        ckpt = os.path.join(workdir, f"c{k}")
         land = os.path.join(workdir, f"land{k}")
 
         def arrive_here(i, land=land):
             spark.createDataFrame(BATCHES[i], ORDER_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(land)
 
-        _run(spark, land, arrive_here, lambda s: start(s, catalog, table, ckpt, ONCE, compact_every=2))
-        current = report(spark, table).collect()
+        _run(spark, land, arrive_here, lambda s: start(s, catalog, ckpt, ONCE))
+        current = report(spark, ckpt).collect()
         assert [tuple(r) for r in current] == [tuple(r) for r in batch(everything, catalog).collect()]
-    assert os.path.isdir(os.path.join(workdir, "t0", "period-000000001"))
-    months = {r.month: r.current_revenue for r in streaming.monthly_trends_report(spark, os.path.join(workdir, "t0")).collect()}
+    months = {r.month: r.current_revenue for r in streaming.monthly_trends_report(spark, os.path.join(workdir, "c0")).collect()}
     assert months[dt.date(2024, 1, 1)] == 20.0 + 2.5 + 10.0 + 40.0
 
 
@@ -133,31 +132,29 @@ def test_cli_ingest_and_live_report(spark, workdir, feed, catalog):
     arrive(1)
     data_dir = os.path.join(workdir, "data")
     write_parquet(catalog, os.path.join(data_dir, "products.parquet"))
-    sink, table = os.path.join(workdir, "sink"), os.path.join(workdir, "categories")
+    sink, checkpoint = os.path.join(workdir, "sink"), os.path.join(workdir, "c2")
     assert cli.main(["ingest", landing, sink, os.path.join(workdir, "c1"), "--once"]) == 0
-    assert cli.main(["live", "categories", landing, data_dir, table, os.path.join(workdir, "c2"), "--once"]) == 0
+    assert cli.main(["live", "categories", landing, data_dir, checkpoint, "--once"]) == 0
     arrive(2)
     assert cli.main(["ingest", landing, sink, os.path.join(workdir, "c1"), "--once"]) == 0
     assert _rows(scan_parquet(spark, sink)) == _rows(everything)
-    assert cli.main(["live", "categories", landing, data_dir, table, os.path.join(workdir, "c2"), "--once"]) == 0
-    current = [tuple(r) for r in streaming.category_sales_report(spark, table).collect()]
+    assert cli.main(["live", "categories", landing, data_dir, checkpoint, "--once"]) == 0
+    current = [tuple(r) for r in streaming.category_sales_report(spark, checkpoint).collect()]
     assert current == [tuple(r) for r in categories.sales_by_category(everything, catalog).collect()]
 
 
-def test_replayed_micro_batch_is_not_counted_twice(spark, workdir):
-    table = os.path.join(workdir, "sums")
-    write = live._write_changes(table, ["k"], compact_every=2)
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, total long")
-    second = spark.createDataFrame([("a", 5)], "k string, total long")
-    write(first, 0)
-    write(first, 0)
-    write(second, 1)
-    write(second, 1)
-    rows = {r.k: r.total for r in live.latest_sums(spark, table, ["k"]).collect()}
-    assert rows == {"a": 5, "b": 2}
-    for batch in range(2, 7):
-        write(spark.createDataFrame([("b", batch)], "k string, total long"), batch)
-    report = live.latest_sums(spark, table, ["k"])
-    assert {r.k: r.total for r in report.collect()} == {"a": 5, "b": 6}
-    # Only the newest of the four periods is opened, with one snapshot and one batch.
-    assert {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in report.inputFiles()} == {"period-000000003"}
+def test_replayed_micro_batch_is_not_counted_twice(spark, workdir, feed, catalog):
+    """A batch whose commit was lost, as after a crash, runs again from the state before it."""
+    landing, arrive, everything = feed
+    checkpoint = os.path.join(workdir, "ckpt")
+    start = lambda s: streaming.start_category_sales(s, catalog, checkpoint, ONCE)
+    _run(spark, landing, arrive, start)
+    last = max(int(name) for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit())
+    assert last >= 2
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    query = start(streaming.read_order_stream(spark, landing))
+    query.awaitTermination()
+    assert os.path.exists(os.path.join(checkpoint, "commits", str(last)))
+    current = [tuple(r) for r in streaming.category_sales_report(spark, checkpoint).collect()]
+    assert current == [tuple(r) for r in categories.sales_by_category(everything, catalog).collect()]
