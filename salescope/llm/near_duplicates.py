@@ -9,8 +9,8 @@ sets decide.
 
 Work on a group of copies is split three ways. Equal sets are one node of the graph.
 Candidates meet through one hub per band value, not in pairs. Full sets are compared
-in blocks of about ``BLOCK`` documents at most; where more share a band, those that
-the first links leave apart are compared with all others of the band.
+in blocks of about ``BLOCK`` documents at most. Where more share a band, those that
+the first links leave apart meet by their rarest shingles, which similar sets share.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.staging import sifted, stored
@@ -213,31 +213,49 @@ def _split(groups: DataFrame, sets: DataFrame, block: int) -> tuple[DataFrame, D
     return blocks.union(dealt.select("node", "block").union(hubs).distinct()), crowded.select("node", "band")
 
 
-def _still_apart(crowded: DataFrame, links: DataFrame, block: int) -> DataFrame:
-    """Blocks in which any two documents of a crowded band meet that ``links`` do not join.
-
-    In each band, the documents outside its largest component are dealt into parts, and
-    so are those inside. Each part from outside meets every other part in a block of
-    its own. Bands whose documents are all joined need no block.
-    """
+def _apart(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, component`` of the documents in crowded bands that ``links`` do not join into one group."""
     known = crowded.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     known = stored(known, "crowded")
-    sizes = known.groupBy("band", "component").count()
-    largest = F.max(F.struct("count", "component"))
-    bands = sizes.groupBy("band").agg(largest.alias("largest"), (F.sum("count") - largest["count"]).alias("others"))
-    bands = bands.where("others > 0").select(
-        "band",
-        F.col("largest.component").alias("inside"),
-        F.ceil(F.col("others") * 2 / block).alias("outer"),
-        F.ceil(F.col("largest.count") * 2 / block).alias("inner"),
+    ends = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return known.join(ends.where("low != high"), "band").select("node", "component").distinct()
+
+
+def _rare_shingles(sets: DataFrame, similarity: int) -> DataFrame:
+    """The rarest shingles of each set, as many as guarantee that similar sets have one in common.
+
+    ``sets`` has ``node, component, shingles``. Two sets that share ``similarity`` per cent of their
+    union miss few of each other's shingles; each keeps one more than it can miss, rarest
+    first. Shingles of a single set come before all others and meet nobody, so pages made
+    from one template, which differ in more than that, have nothing left to compare.
+    """
+    size = F.size("shingles").cast("bigint").alias("size")
+    rows = sets.select("node", "component", size, F.explode("shingles").alias("shingle"))
+    rows = rows.join(rows.groupBy("shingle").count().where("count > 1"), "shingle")
+    of_set = Window.partitionBy("node")
+    place, shared = F.row_number().over(of_set.orderBy("count", "shingle")), F.count("*").over(of_set)
+    kept = F.col("shared") - F.ceil(F.col("size") * similarity / 100) + 1
+    rows = rows.withColumns({"place": place, "shared": shared}).where(F.col("place") <= kept)
+    return rows.select("shingle", "node", "component", "size")
+
+
+def _links_between(sets: DataFrame, similarity: int) -> DataFrame:
+    """All links ``a, b`` between sets of different components."""
+    rare = stored(_rare_shingles(sets, similarity), "rare-shingles")
+    largest = rare.groupBy("shingle", "component").count().groupBy("shingle")
+    largest = largest.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n"))
+    # Of two components, one is not the shingle's largest: a large group is not held against itself.
+    others = rare.join(largest.where("n > 1"), "shingle").where("component != main")
+    others = others.select("shingle", F.col("node").alias("a"), F.col("component").alias("of"), F.col("size").alias("n"))
+    near = (F.col("component") != F.col("of")) & (
+        100 * F.least("n", "size") >= similarity * F.greatest("n", "size")
     )
-    hashed, outside = F.xxhash64("node", "band"), F.col("component") != F.col("inside")
-    part = F.when(outside, F.pmod(hashed, "outer")).otherwise(F.col("outer") + F.pmod(hashed, "inner"))
-    last = F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1
-    dealt = known.join(bands, "band").select("node", "band", part.alias("part"), last.alias("last"))
-    met = dealt.select("node", "band", "part", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")).alias("other"))
-    pair = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
-    return met.where("part != other").select("node", pair.alias("block"))
+    pairs = others.join(rare, "shingle").where(near)
+    pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+    pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+    common = F.size(F.array_intersect("left", "right"))
+    return pairs.where(100 * common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
 def group_near_duplicates(
@@ -271,6 +289,15 @@ def group_near_duplicates(
         root = linked([shingle_set(t.as_py()) for t in table.column("text")], similarity)
         return pa.table({"a": table.column("node"), "b": table.column("node").take(pa.array(root))})
 
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, BATCH):
+                part = batch.slice(first, BATCH)
+                sets = [shingle_set(t.as_py()).view(np.int64) for t in part.column("text")]
+                names = ["node", "component", "shingles"]
+                columns = [part.column("node"), part.column("component"), pa.array(sets, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
     def compared(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
         members = sifted(source, nodes, "node").join(blocks, "node")
         return members.groupBy("block").applyInArrow(compare, f"a {node_type}, b {node_type}")
@@ -278,9 +305,13 @@ def group_near_duplicates(
     blocks, crowded = _split(groups, sets, block)
     links = components(compared(groups, blocks))
     if crowded is not None:
-        apart = stored(_still_apart(crowded, links, block), "blocks")
+        apart = stored(_apart(crowded, links), "apart")
         if not apart.isEmpty():
-            links = components(links.toDF("a", "b").union(compared(apart, apart)))
+            texts = sifted(source, apart, "node").join(apart, "node")
+            hashed = texts.mapInArrow(hash_texts, f"node {node_type}, component {node_type}, shingles array<bigint>")
+            # Rows with the same key count as one document.
+            found = _links_between(stored(hashed.dropDuplicates(["node"]), "apart"), similarity)
+            links = components(links.toDF("a", "b").union(found))
     of_set = sets.join(links, sets.rep == links.node, "left").select(
         "set_id", F.coalesce("component", "rep").alias("component_id")
     )

@@ -7,7 +7,14 @@ import re
 
 import numpy as np
 
-from salescope.llm.near_duplicates import components, group_near_duplicates, sketches
+from salescope.llm.near_duplicates import (
+    _links_between,
+    _rare_shingles,
+    components,
+    group_near_duplicates,
+    shingle_set,
+    sketches,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -94,6 +101,22 @@ def test_copies_without_their_original_stay_apart(table):
     assert rows(group_near_duplicates(table(docs), block=20)) == expected
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, table):
+    """70 % of each page is the template. None are linked but one pair, and only those two keep shingles to meet by."""
+    rng = random.Random(10)
+    template = [f"w{i}" for i in range(700)]
+    texts = [" ".join(template + [f"x{page}-{i}" for i in range(200)]) for page in range(300)]
+    texts.append(texts[0] + " the end")
+    docs = list(enumerate(texts))
+    rng.shuffle(docs)
+    assert rows(group_near_duplicates(table(docs), block=20)) == brute_force(docs)
+    sets = [(i, i, shingle_set(t).view(np.int64).tolist()) for i, t in docs]
+    sets = spark.createDataFrame(sets, "node bigint, component bigint, shingles array<bigint>")
+    kept = _rare_shingles(sets, 85)
+    assert {r.node for r in kept.select("node").distinct().collect()} == {0, 300}
+    assert [tuple(r) for r in _links_between(sets, 85).collect()] == [(0, 300)]
+
+
 def test_odd_rows(table):
     long = "a b c d e f g " * 20_000
     docs = [(1, long), (2, long), (2, long), (3, None), (None, "a b c d e f"), (4, "a b c d e f")]
