@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,17 +24,34 @@ from salescope.llm.staging import stored
 ROWS = 1000  # documents in one batch of token ids
 
 
-class WordIds(dict):
+class Cache(dict):
+    """Token ids of short texts; it starts afresh when it would pass ``LIMIT`` bytes.
+
+    Long texts are not kept: in scripts without spaces a "word" can be a paragraph.
+    """
+
+    LIMIT = 110_000_000
+    LONGEST = 40  # characters
+
+    held = 0
+
+    def keep(self, text: str, ids: bytes) -> None:
+        if len(text) <= self.LONGEST:
+            self.held += 180 + 4 * len(text) + len(ids)  # both objects and their place in the table
+            if self.held > self.LIMIT:
+                self.clear()
+                self.held = 0
+            self[text] = ids
+
+
+class WordIds(Cache):
     """The packed token ids of words, each computed when first asked for.
 
     For tokenizers that drop white space and lower-case their input: the ids of a
     text are then those of its words in a row. Ids are unsigned 32-bit,
-    little-endian. The cache starts afresh when it holds ``LIMIT`` bytes; in scripts
-    without spaces a "word" can be a paragraph, so long ones are not kept.
+    little-endian.
     """
 
-    LIMIT = 150_000_000
-    LONGEST = 40  # characters
     # Words of these letters and signs are runs of letters and runs of signs, and
     # need no normalisation but lower case.
     PLAIN = re.compile(r"[!-&(-/:-@\[-`{-~A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -48,17 +64,7 @@ class WordIds(dict):
         self.model = self.tokenizer.model
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.byte_letters = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
-        self.runs: dict[str, bytes] = {}
-        self.held = 0
-
-    def keep(self, cache: dict[str, bytes], word: str, ids: bytes) -> None:
-        if len(word) <= self.LONGEST:
-            self.held += sys.getsizeof(word) + sys.getsizeof(ids) + 100  # its place in the table
-            if self.held > self.LIMIT:
-                self.clear()
-                self.runs.clear()
-                self.held = 0
-            cache[word] = ids
+        self.runs = Cache()
 
     def __missing__(self, word: str) -> bytes:
         if self.PLAIN.fullmatch(word) and "<|" not in word:
@@ -66,7 +72,7 @@ class WordIds(dict):
         else:
             found = self.tokenizer.encode(word, add_special_tokens=False).ids
             ids = struct.pack(f"<{len(found)}I", *found)
-        self.keep(self, word, ids)
+        self.keep(word, ids)
         return ids
 
     def run(self, run: str) -> bytes:
@@ -74,7 +80,7 @@ class WordIds(dict):
         if ids is None:
             found = [token.id for token in self.model.tokenize(run.translate(self.byte_letters))]
             ids = struct.pack(f"<{len(found)}I", *found)
-            self.keep(self.runs, run, ids)
+            self.runs.keep(run, ids)
         return ids
 
     def text(self, text: str) -> bytes:

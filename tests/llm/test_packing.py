@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.llm.packing import (
     WORD_TOKENIZER,
+    Cache,
     WordIds,
     pack,
     pack_documents,
@@ -120,9 +121,9 @@ def test_odd_input(table):
 def test_word_cache_is_bounded_in_bytes(monkeypatch):
     words = WordIds(os.path.expandvars(WORD_TOKENIZER))
     expected = words.text("one two, three! 中文 " * 3)
-    monkeypatch.setattr(WordIds, "LIMIT", 2000)
+    monkeypatch.setattr(Cache, "LIMIT", 2000)
     for i in range(300):
         words.text(f"w{i} x-{i} " + "段落" * 100)
-        assert words.held <= 2000 and len(words) + len(words.runs) < 20
+        assert max(words.held, words.runs.held) <= 2000 and max(len(words), len(words.runs)) < 12
     assert max(map(len, words)) <= WordIds.LONGEST
     assert words.text("one two, three! 中文 " * 3) == expected
