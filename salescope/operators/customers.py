@@ -305,6 +305,49 @@ def repeat_purchase_rate(orders: DataFrame, products: DataFrame, customers: Data
     ).orderBy(F.asc_nulls_first("cohort_month"))
 
 
+def customer_return_curve(orders: DataFrame, products: DataFrame, numbers: int = 3) -> DataFrame:
+    """Share of customers who buy again within a number of days, after their first, second and later purchases.
+
+    It tells from which silence on a customer is unlikely to come back. A purchase is a day
+    on which a customer bought at least one unit of a known product. Each one starts a wait
+    for the next. Waits that are still open on the feed's last day count for as
+    long as they have lasted (the Kaplan-Meier estimate), so recent customers do not look lost.
+
+    Returns a row for each ``purchase_number``, whose largest value ``numbers`` includes all later
+    purchases, and each ``days`` after which someone came back: how many were still ``waiting`` then,
+    how many ``returned`` on that day, and the ``return_share`` up to it. A very active account
+    adds one row a day to the windows, not its lines.
+    """
+    usable = "customer_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0"
+    lines = sales_lines(orders.where(usable), products, cols=("price",))
+    purchases = lines.select("customer_id", F.col("order_date").cast("date").alias("day")).distinct()
+    own = Window.partitionBy("customer_id").orderBy("day")
+    waits = purchases.select(
+        F.least(F.row_number().over(own), F.lit(numbers)).alias("purchase_number"),
+        F.date_diff(F.lead("day").over(own), "day").alias("_closed"),
+        "day",
+    )
+    # From here on there is a row for each length of a wait and each day on which an open one began.
+    opened = F.when(F.col("_closed").isNull(), F.col("day")).alias("_opened")
+    counted = waits.groupBy("purchase_number", "_closed", opened).agg(F.count("*").alias("_n"))
+    # The latest purchase of all has no next one, so it is among the open waits.
+    last_day = F.max("_opened").over(Window.partitionBy())
+    lengths = counted.withColumn("days", F.coalesce("_closed", F.date_diff(last_day, "_opened")))
+    by_length = lengths.groupBy("purchase_number", "days").agg(
+        F.sum("_n").alias("_ended"),
+        F.coalesce(F.sum(F.when(F.col("_closed").isNotNull(), F.col("_n"))), F.lit(0)).alias("returned"),
+    )
+    number = Window.partitionBy("purchase_number")
+    curve = by_length.withColumn("waiting", F.sum("_ended").over(number.orderBy(F.desc("days"))))
+    stayed_away = F.product(1 - F.col("returned") / F.col("waiting")).over(number.orderBy("days"))
+    return (
+        curve.withColumn("return_share", 1 - stayed_away)
+        .where("returned > 0")
+        .select("purchase_number", "days", "waiting", "returned", "return_share")
+        .orderBy("purchase_number", "days")
+    )
+
+
 def revenue_by_country(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, lines and buying customers per customer country, largest revenue first.
 
@@ -410,6 +453,7 @@ __all__ = [
     "customer_order_summary",
     "customer_profit",
     "customer_rfm_scores",
+    "customer_return_curve",
     "customer_revenue",
     "format_top_customers",
     "high_value_customers",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salescope.functions.dates import month_start
 from salescope.functions.money import amount_from_cents, mean_from_cents
 from salescope.functions.rates import growth_pct
-from salescope.operators.sales import sales_lines
+from salescope.operators.sales import enrich_orders, sales_lines
 
 
 def monthly_sums(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -214,3 +214,48 @@ def approx_monthly_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
         .orderBy(F.asc_nulls_first("month"))
     )
+
+
+def _median(values: Column) -> Column:
+    """The median of an array of numbers."""
+    ordered, last = F.array_sort(values), F.size(values) - 1
+    middle = F.get(ordered, F.floor(last / 2).cast("int")) + F.get(ordered, F.ceil(last / 2).cast("int"))
+    return middle / F.lit(2.0)
+
+
+def unusual_sales_days(
+    orders: DataFrame, products: DataFrame, weeks: int = 4, least_score: float = 5.0
+) -> DataFrame:
+    """Days on which a category sold far more or far fewer units than is usual for the weekday and season.
+
+    ``usual_units`` is the median of the same weekday from ``weeks`` weeks before to ``weeks`` weeks
+    after, so neither weekends, holiday seasons nor the odd day itself disturb it. ``score`` is the
+    distance from it in standard deviations, and days from ``least_score`` on are returned. The deviation comes
+    from the median distance of those days, but is at least that of random arrivals (the root of
+    the usual units) and one unit, which keeps small categories quiet.
+
+    Copies of a line count once and returns subtract. A day without lines has 0 units if it lies
+    between a category's first and last one. Lines without a date are left out.
+    """
+    lines = enrich_orders(orders.where("order_date IS NOT NULL"), products, cols=("category",))
+    lines = lines.select("order_id", "category", "quantity", F.col("order_date").cast("date").alias("day"))
+    sold = lines.dropDuplicates(["order_id"]).groupBy("category", "day").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")
+    )
+    # Windows and sorting see one row for each category and day.
+    next_day = F.lead("day").over(Window.partitionBy("category").orderBy("day"))
+    until = F.coalesce(F.date_sub(next_day, 1), F.col("day"))
+    days = sold.withColumn("_until", until).withColumn("_on", F.explode(F.sequence("day", "_until")))
+    units = F.when(F.col("_on") == F.col("day"), F.col("units")).otherwise(0)
+    daily = days.select("category", F.col("_on").alias("day"), units.alias("units"))
+    near = Window.partitionBy("category", F.weekday("day")).orderBy("day").rowsBetween(-weeks, weeks)
+    usual = daily.withColumn("_near", F.collect_list("units").over(near)).withColumn("usual_units", _median(F.col("_near")))
+    distances = F.transform("_near", lambda units: F.abs(units - F.col("usual_units")))
+    # A normal distribution's standard deviation is 1.4826 times its median distance from the middle.
+    deviation = F.greatest(_median(distances) * 1.4826, F.sqrt(F.greatest("usual_units", F.lit(1.0))))
+    return (
+        usual.withColumn("score", (F.col("units") - F.col("usual_units")) / deviation)
+        .where(F.abs("score") >= least_score)
+        .select("category", "day", "units", "usual_units", "score")
+        .orderBy("day", F.asc_nulls_first("category"))
+    )

@@ -355,6 +355,16 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.customer_rfm_scores(*_both(spark, data_dir))
 
 
+def customer_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers who buy again within a number of days, to tell when one is lost."""
+    return cust.customer_return_curve(*_both(spark, data_dir))
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a category sold far more or fewer units than usual."""
+    return tr.unusual_sales_days(*_both(spark, data_dir))
+
+
 def product_popularity_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of units taken by the most popular 1% and 10% of products."""
     return prod.product_popularity_skew(*_both(spark, data_dir))
