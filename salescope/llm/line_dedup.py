@@ -142,8 +142,14 @@ def delete_repeated_lines(
     joined = docs.select(*columns).join(
         gone, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left"
     )
-    left = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains("_lines", at))
-    cut = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
+
+    def left(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
+        return F.array_join(F.transform(numbers, lambda at: F.get(lines, at)), "\n")
+
+    # Mapping an array of one text splits it once, however many of its lines are looked up.
+    short = F.transform(F.array(F.split(text, "\n", -1)), left)[0]
+    cut = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(short)
     return joined.select(
         *(cut.alias(c) if c == text else F.col(c) for c in columns),
         F.coalesce(F.size("_lines"), F.lit(0)).alias("deleted_lines"),
