@@ -224,7 +224,7 @@ def _median(values: Column) -> Column:
 
 
 def unusual_sales_days(
-    orders: DataFrame, products: DataFrame, weeks: int = 4, least_score: float = 5.0
+    orders: DataFrame, products: DataFrame, weeks: int = 4, least_score: float = 5.0, least_usual: int = 20
 ) -> DataFrame:
     """Days on which a category sold far more or far fewer units than is usual for the weekday and season.
 
@@ -232,7 +232,8 @@ def unusual_sales_days(
     after, so neither weekends, holiday seasons nor the odd day itself disturb it. ``score`` is the
     distance from it in standard deviations, and days from ``least_score`` on are returned. The deviation comes
     from the median distance of those days, but is at least that of random arrivals (the root of
-    the usual units) and one unit, which keeps small categories quiet.
+    the usual units). Days on which fewer than ``least_usual`` units are usual are not judged,
+    because a single order stands out there.
 
     Copies of a line count once and returns subtract. A day without lines has 0 units if it lies
     between a category's first and last one. Lines without a date are left out.
@@ -249,10 +250,11 @@ def unusual_sales_days(
     units = F.when(F.col("_on") == F.col("day"), F.col("units")).otherwise(0)
     daily = days.select("category", F.col("_on").alias("day"), units.alias("units"))
     near = Window.partitionBy("category", F.weekday("day")).orderBy("day").rowsBetween(-weeks, weeks)
-    usual = daily.withColumn("_near", F.collect_list("units").over(near)).withColumn("usual_units", _median(F.col("_near")))
+    usual = daily.withColumn("_near", F.collect_list("units").over(near))
+    usual = usual.withColumn("usual_units", _median(F.col("_near"))).where(F.col("usual_units") >= least_usual)
     distances = F.transform("_near", lambda units: F.abs(units - F.col("usual_units")))
     # A normal distribution's standard deviation is 1.4826 times its median distance from the middle.
-    deviation = F.greatest(_median(distances) * 1.4826, F.sqrt(F.greatest("usual_units", F.lit(1.0))))
+    deviation = F.greatest(_median(distances) * 1.4826, F.sqrt("usual_units"))
     return (
         usual.withColumn("score", (F.col("units") - F.col("usual_units")) / deviation)
         .where(F.abs("score") >= least_score)

@@ -22,8 +22,9 @@ near AS (
 scored AS (
     SELECT *, (units - usual_units) / greatest(
         1.4826::DOUBLE * list_aggregate(list_transform(units_near, lambda x: abs(x - usual_units)), 'median'),
-        sqrt(greatest(usual_units, 1))) AS score
+        sqrt(usual_units)) AS score
     FROM near
+    WHERE usual_units >= 20
 )
 SELECT category, day, CAST(units AS BIGINT) AS units, usual_units, score
 FROM scored

@@ -55,7 +55,7 @@ def test_only_planted_days_are_unusual(spark, catalog):
         if units:
             rows += [("a", 1, units - 100, day), (None, 1, 100, day + dt.timedelta(hours=14))]
         if n in (3, 100):
-            rows.append(("a", 2, 4, day))  # rare sales, which are too few to stand out
+            rows.append(("a", 2, 9, day))  # a category that hardly ever sells
     rows += [("a", 1, 10_000, None), ("a", 9, 10_000, START)]
     orders = _orders(spark, rows)
     got = unusual_sales_days(orders.union(orders), catalog).collect()
