@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +32,7 @@ from salescope.operators import categories as cat
 from salescope.operators import customers as cust
 from salescope.operators import trends as tr
 from salescope.operators.sales import sales_lines
+from salescope.sources.arrival_days import DAY_COLUMN, by_day, days_of, scan_days
 from salescope.sources.tables import ORDER_LINES_SCHEMA
 
 BATCH_COLUMN = "_batch"
@@ -73,25 +73,16 @@ def ingest_orders(
     return _start(writer, trigger)
 
 
-DAY_COLUMN = "_arrival_day"
-
-
 def _write_new_lines(sink_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = batch.dropDuplicates(["order_id"]).withColumn(DAY_COLUMN, F.col("ingested_at").cast("date"))
-        days = [r[0] for r in batch.select(F.col("ingested_at").cast("date")).distinct().collect()]
-        try:
-            written = spark.read.schema(_sink_schema(batch.schema)).parquet(sink_dir)
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            # The first batch makes the table.
-        else:
-            earlier = written.where(F.col(DAY_COLUMN).isin(days) & (F.col(BATCH_COLUMN) != F.lit(batch_id)))
-            lines = lines.join(earlier.select(DAY_COLUMN, "order_id"), [DAY_COLUMN, "order_id"], "left_anti")
+        lines = batch.dropDuplicates(["order_id"])
+        key = T.StructType([batch.schema["order_id"], T.StructField(BATCH_COLUMN, T.LongType())])
+        written = scan_days(batch.sparkSession, sink_dir, days_of(batch), key)
+        if written is not None:
+            earlier = written.where(F.col(BATCH_COLUMN) != F.lit(batch_id))
+            lines = lines.join(earlier.select("order_id"), "order_id", "left_anti")
         (
-            lines.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            by_day(lines.select(*batch.columns, F.lit(batch_id).cast("long").alias(BATCH_COLUMN)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY_COLUMN, BATCH_COLUMN)
@@ -101,10 +92,6 @@ def _write_new_lines(sink_dir: str):
     return write
 
 
-def _sink_schema(lines: T.StructType) -> T.StructType:
-    return T.StructType([*lines.fields, T.StructField(DAY_COLUMN, T.DateType()), T.StructField(BATCH_COLUMN, T.LongType())])
-
-
 def start_dedupe(
     stream: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -102,6 +102,18 @@ def test_dedupe_keeps_lines_however_late_their_files_arrive(spark, workdir, data
     assert written.sparkSession.read.parquet(sink).groupBy("order_id").count().where("count > 1").isEmpty()
 
 
+def test_dedupe_makes_one_file_per_day_however_many_tasks_it_takes(spark, workdir, data_root):
+    orders = read_table(spark, os.path.join(data_root, "sf0.001"), "order_lines")
+    sink = os.path.join(workdir, "sink")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        live._write_new_lines(sink)(orders, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [os.path.dirname(f) for f in spark.read.parquet(sink).inputFiles()]
+    assert len(files) == len(set(files)) > 1
+
+
 def test_live_reports_equal_batch_reports(spark, workdir, feed, catalog):
     landing, arrive, everything = feed
     cases = [
