@@ -13,6 +13,7 @@ import pytest
 from salescope.operators.baskets import bought_by_both, frequently_bought_together, recommend_products, shopping_baskets
 from salescope.operators.products import forecast_product_demand
 from salescope.plans import dataset_reports
+from tests.plans import formatted_plan
 
 ORDERS = "order_id string, customer_id string, product_id bigint, quantity bigint, order_date timestamp_ntz"
 CATALOG = "product_id bigint, price double"
@@ -48,6 +49,28 @@ def test_baskets_end_after_the_gap_and_pass_midnight(spark):
     assert [r.line_count for r in longer.orderBy("customer_id").collect()] == [4, 1]
 
 
+def test_copies_count_once_among_lines_of_one_moment(spark):
+    """Lines may be equal in all but their id, and their copies arrive in any order."""
+    at = dt.datetime(2025, 3, 1, 12)
+    orders = _orders(spark, [("a", 1, 2, at)] * 3 + [("a", None, None, at)] * 2 + [("", 1, 1, at), (None, 1, 1, at)] * 2)
+    got = shopping_baskets(orders.union(orders).union(orders).repartition(5), _catalog(spark, [1]))
+    assert sorted(tuple(r) for r in got.collect()) == [("", at, at, 2, 1, 2, 5.0), ("a", at, at, 5, 1, 6, 15.0)]
+
+
+def test_a_product_listed_twice_counts_its_lines_twice(spark):
+    at = dt.datetime(2025, 3, 1, 12)
+    orders = _orders(spark, [("a", 1, 2, at), ("a", 2, 1, at)])
+    got = shopping_baskets(orders.union(orders), _catalog(spark, [1, 1, 2])).collect()
+    assert [tuple(r) for r in got] == [("a", at, at, 3, 2, 5, 12.5)]
+
+
+def test_baskets_shuffle_lines_once(spark):
+    """Lines move to the day of their customer, and the parts of baskets found there to the customer."""
+    orders = _orders(spark, [("a", 1, 2, dt.datetime(2025, 3, 1))])
+    plan = formatted_plan(shopping_baskets(orders, _catalog(spark, [1]).hint("broadcast")))
+    assert plan.count("Arguments: hashpartitioning(") == 2
+
+
 @pytest.mark.parametrize("least", [1, 2, 5, 12])
 def test_pairs_equal_counting_every_customer(spark, least):
     """Some customers bought nearly everything, so the pairs of some are only added to frequent ones."""
